@@ -211,60 +211,79 @@ VERDICT_SCHEMA = T.StructType([
 ])
 
 
-def _replay_segment(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one segment of one account under the add-to-cart rules (the state is that cart only)."""
-    rows = rows.sort_values("seq", kind="stable")
+def _replay_partition(batches):
+    """Replay sorted (user_id, seg, seq) rows under the add-to-cart rules.
+
+    Rows arrive grouped by segment and ordered by seq; only the current segment's cart is held, and it
+    is bounded by the cart limit (at most 999 units). Batches stream through, so no group is collected.
+    """
+    names = VERDICT_SCHEMA.fieldNames()
+    key = None
     cart: dict[int, int] = {}
     units = 0
-    out = []
-    user = int(rows["user_id"].iloc[0])
-    seg = rows["seg"].iloc[0]
-    seg = None if pd.isna(seg) else int(seg)
-    for r in rows.itertuples(index=False):
-        op = r.op
-        pid = None if pd.isna(r.product_id) else int(r.product_id)
-        qty = None if pd.isna(r.quantity) else int(r.quantity)
-        if op == "add":
-            held = cart.get(pid, 0) if pid is not None else 0
-            available = None
-            if pid is None or not bool(r.known):
-                verdict = "unknown_product"
-            elif qty is None or qty < 1:
-                verdict = "invalid_quantity"
-            elif held + qty > LINE_LIMIT:
-                verdict = "line_limit"
-            elif units + qty > CART_LIMIT:
-                verdict = "cart_limit"
-            elif int(r.stock) < held + qty:
-                verdict = "out_of_stock"
-                available = int(r.stock) - held
-            elif float(r.price) < 0:
-                verdict = "negative_price"
-            else:
-                verdict = "accepted"
-                cart[pid] = held + qty
-                units += qty
-            out.append(("verdict", int(r.seq), user, seg, pid, qty, verdict, available))
-        elif op == "set" and pid is not None and qty is not None and pid in cart:
-            units -= cart[pid]
-            if qty <= 0:
-                del cart[pid]
-            else:
-                cart[pid] = qty
-                units += qty
-        elif op == "remove" and pid is not None and pid in cart:
-            units -= cart.pop(pid)
-    for pid, qty in cart.items():
-        out.append(("line", None, user, seg, pid, qty, None, None))
-    return pd.DataFrame(out, columns=VERDICT_SCHEMA.fieldNames())
+    pending: list[tuple] = []
+
+    def close(k):
+        for pid, qty in cart.items():
+            pending.append(("line", None, k[0], k[1], pid, qty, None, None))
+
+    for batch in batches:
+        for r in batch.itertuples(index=False):
+            seg = None if pd.isna(r.seg) else int(r.seg)
+            k = (int(r.user_id), seg)
+            if k != key:
+                if key is not None:
+                    close(key)
+                key, cart, units = k, {}, 0
+            op = r.op
+            pid = None if pd.isna(r.product_id) else int(r.product_id)
+            qty = None if pd.isna(r.quantity) else int(r.quantity)
+            if op == "add":
+                held = cart.get(pid, 0) if pid is not None else 0
+                available = None
+                if pid is None or not bool(r.known):
+                    verdict = "unknown_product"
+                elif qty is None or qty < 1:
+                    verdict = "invalid_quantity"
+                elif held + qty > LINE_LIMIT:
+                    verdict = "line_limit"
+                elif units + qty > CART_LIMIT:
+                    verdict = "cart_limit"
+                elif int(r.stock) < held + qty:
+                    verdict = "out_of_stock"
+                    available = int(r.stock) - held
+                elif float(r.price) < 0:
+                    verdict = "negative_price"
+                else:
+                    verdict = "accepted"
+                    cart[pid] = held + qty
+                    units += qty
+                pending.append(("verdict", int(r.seq), k[0], seg, pid, qty, verdict, available))
+            elif op == "set" and pid is not None and qty is not None and pid in cart:
+                units -= cart[pid]
+                if qty <= 0:
+                    del cart[pid]
+                else:
+                    cart[pid] = qty
+                    units += qty
+            elif op == "remove" and pid is not None and pid in cart:
+                units -= cart.pop(pid)
+        if len(pending) >= 10000:
+            yield pd.DataFrame(pending, columns=names)
+            pending = []
+    if key is not None:
+        close(key)
+    if pending:
+        yield pd.DataFrame(pending, columns=names)
 
 
 def replay_cart_requests(cart_log: DataFrame, products: DataFrame) -> DataFrame:
     """Add verdicts and end-of-segment lines under the store's limits.
 
-    Each segment (between resets) is replayed on its own, in seq order, because every verdict depends on
-    the adds accepted before it in that cart. Segments are independent, so a busy account's log spreads
-    over many groups; one group holds only the requests between two resets.
+    Each segment (between resets) is replayed in seq order, because every verdict depends on the adds
+    accepted before it in that cart. Segments are independent: rows are hash-partitioned by
+    (user_id, seg), sorted inside each partition, and streamed through ``mapInPandas``, so a busy
+    account's log spreads over many partitions and nothing is gathered per group.
     """
     rows = segmented(requests(cart_log)).where(F.col("op").isin(*ITEM_OPS))
     catalog = products.select(F.col("id").alias("product_id"), "stock", "price", F.lit(True).alias("known"))
@@ -272,7 +291,8 @@ def replay_cart_requests(cart_log: DataFrame, products: DataFrame) -> DataFrame:
         "seq", "user_id", "seg", "op", "product_id", "quantity", "stock",
         F.col("price").cast("double").alias("price"), F.coalesce("known", F.lit(False)).alias("known"),
     )
-    return rows.groupBy("user_id", "seg").applyInPandas(_replay_segment, VERDICT_SCHEMA)
+    ordered = rows.repartition("user_id", "seg").sortWithinPartitions("user_id", "seg", "seq")
+    return ordered.mapInPandas(_replay_partition, VERDICT_SCHEMA)
 
 
 def check_cart_additions(replayed: DataFrame) -> DataFrame:

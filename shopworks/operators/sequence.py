@@ -17,12 +17,14 @@ SEQ_BUCKET = 1 << 16
 
 
 def bucketed_rank(
-    df: DataFrame, keys: Sequence[str], seq: str, out: str = "rank", bucket_size: int = SEQ_BUCKET
+    df: DataFrame, keys: Sequence[str], seq: str, out: str = "rank", bucket_size: int = SEQ_BUCKET,
+    then: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out`` = 1-based rank of each row within ``keys`` by ``seq`` (unique within a key).
+    """Add ``out`` = 1-based rank of each row within ``keys`` by ``seq`` (then by ``then``).
 
     Rows are grouped into (key, seq range) cells. The cell sizes are counted with an aggregation, turned
     into running offsets over the (small) table of cells, and added to a row number inside each cell.
+    With no ``keys`` the rank is global.
     """
     keys = list(keys)
     cell = F.floor(F.col(seq) / F.lit(bucket_size)).alias("_cell")
@@ -30,7 +32,7 @@ def bucketed_rank(
     sizes = rows.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_cell").orderBy(seq)
+    within = Window.partitionBy(*keys, "_cell").orderBy(seq, *then)
     return (
         rows.join(offsets, [*keys, "_cell"])
         .withColumn(out, F.col("_offset") + F.row_number().over(within))
