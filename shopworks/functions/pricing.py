@@ -46,7 +46,7 @@ def money_text(x: Column) -> Column:
 
 
 # Vietnamese dong display: '.' groups thousands, then a no-break space and the dong sign.
-DONG_SUFFIX = " ₫"
+DONG_SUFFIX = "\u00a0\u20ab"
 
 
 def dong_text(x: Column) -> Column:

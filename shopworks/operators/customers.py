@@ -57,3 +57,18 @@ def user_list(accounts: DataFrame) -> DataFrame:
         "id", "username", "email", F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("status", F.lit("active")).alias("status"), "created_at",
     ).orderBy(F.desc("created_at"), "id")
+
+
+def reviews_enriched(reviews: DataFrame, accounts: DataFrame, products: DataFrame, product_id=None,
+                     user_id=None) -> DataFrame:
+    """Reviews whose account and product both exist, with username and product name, newest first."""
+    rows = reviews
+    if product_id is not None:
+        rows = rows.where(F.col("product_id") == product_id)
+    if user_id is not None:
+        rows = rows.where(F.col("user_id") == user_id)
+    users = accounts.select(F.col("id").alias("user_id"), "username")
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return rows.join(users, "user_id").join(names, "product_id").select(
+        "id", "product_id", "product_name", "user_id", "username", "rating", "comment", "created_at"
+    ).orderBy(F.desc("created_at"), "id")

@@ -97,3 +97,8 @@ SELECT id, NOT (question IS NULL OR question = '' OR answer IS NULL OR answer =
             THEN 'Question and answer are required' END AS message
 FROM product_faqs
 """
+
+REVIEWS_ENRICHED_SQL = """
+SELECT r.id, r.product_id, p.name AS product_name, r.user_id, a.username, r.rating, r.comment, r.created_at
+FROM reviews r JOIN accounts a ON a.id = r.user_id JOIN products p ON p.id = r.product_id
+"""

@@ -55,3 +55,8 @@ def resolve_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_list(spark: SparkSession, folder: str) -> DataFrame:
     return U.user_list(StoreTables(spark, folder).accounts)
+
+
+def reviews_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return U.reviews_enriched(t.reviews, t.accounts, t.products)

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+# On write an empty string is quoted ("") so that it stays apart from a null (an empty field). On read
+# the parser reports an unquoted empty field as the null marker and a quoted one as the empty string.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv_report(df: DataFrame, path: str, order: list[str]) -> None:
@@ -16,11 +20,11 @@ def write_csv_report(df: DataFrame, path: str, order: list[str]) -> None:
     Reports are bounded by their grouping keys (days, products), so a single writer task is enough.
     """
     one = df.repartition(1).sortWithinPartitions(*order)
-    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, order: list[str]) -> None:

@@ -18,6 +18,8 @@ def spark():
         "shopworks-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false",
             "spark.ui.enabled": "false",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },
