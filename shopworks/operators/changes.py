@@ -85,8 +85,11 @@ def delete_products(products: DataFrame, order_lines: DataFrame, product_images:
         products.select(F.col("id").alias("product_id")), "product_id", "left_semi"
     )
     sold = order_lines.select("product_id").distinct()
-    blocked = requested.join(sold, "product_id", "left_semi")
-    deleted = requested.join(sold, "product_id", "left_anti")
+    shared_dir(products.sparkSession)
+    # The decided keys feed every new table; checkpoint them so the decision runs once.
+    decided = requested.join(sold.withColumn("_sold", F.lit(True)), "product_id", "left").checkpoint()
+    blocked = decided.where(F.col("_sold").isNotNull()).select("product_id")
+    deleted = decided.where(F.col("_sold").isNull()).select("product_id")
     children = None
     for df in (product_images, product_faqs, reviews):
         part = df.select("product_id").join(deleted, "product_id", "left_semi")
@@ -117,8 +120,10 @@ def delete_accounts(accounts: DataFrame, shop_orders: DataFrame, order_lines: Da
     with_lines = shop_orders.select(F.col("id").alias("order_id"), "user_id").join(
         order_lines.select("order_id"), "order_id", "left_semi"
     ).select("user_id").distinct()
-    blocked = requested.join(with_lines, "user_id", "left_semi")
-    deleted = requested.join(with_lines, "user_id", "left_anti")
+    shared_dir(accounts.sparkSession)
+    decided = requested.join(with_lines.withColumn("_busy", F.lit(True)), "user_id", "left").checkpoint()
+    blocked = decided.where(F.col("_busy").isNotNull()).select("user_id")
+    deleted = decided.where(F.col("_busy").isNull()).select("user_id")
     removed = shop_orders.join(deleted, "user_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders_removed")
     )
