@@ -55,12 +55,15 @@ def normalize_rows(rows) -> list[tuple]:
     return out
 
 
+def _row_key(t):
+    return tuple((x is None, str(type(x)), str(x)) for x in t)
+
+
 def assert_same(spark_df, con, sql: str, ordered: bool = False):
     got = normalize_rows(spark_df.collect())
     want = normalize_rows(con.execute(sql).fetchall())
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     if not ordered:
-        key = lambda t: tuple((x is None, str(type(x)), str(x)) for x in t)
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_row_key), sorted(want, key=_row_key)
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i} differs:\n spark  {g}\n duckdb {w}"

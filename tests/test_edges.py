@@ -47,7 +47,10 @@ def test_search_wildcards_case_and_backslash(spark):
         (4, "Ète", "Écru COTTON", "1", None, 1, 1, None, "men"),
         (5, "Ete", "plain", "1", None, 1, 1, None, "men"),
     ])
-    ids = lambda q: sorted(r.id for r in C.search_products(df, q).collect())
+
+    def ids(q):
+        return sorted(r.id for r in C.search_products(df, q).collect())
+
     assert ids("COTTON") == ids("cotton") == [1, 4]
     assert ids("50%") == [2]
     assert ids("c_tton") == [1, 4]
@@ -98,6 +101,7 @@ def test_rating_stars(spark):
 
 
 def test_address_parsing(spark):
+    # Made-up addresses, including deliberately broken JSON (cut off, plain text, empty, an array).
     orders = spark.createDataFrame([
         (1, 1, Decimal("1"), None, '{"fullName":"Ann","city":"Hà Nội","zipCode":12345}', None, TS),
         (2, 1, Decimal("1"), None, '"{\\"fullName\\":\\"Bo\\",\\"phone\\":null}"', None, TS),
@@ -115,6 +119,7 @@ def test_address_parsing(spark):
 
 
 def test_account_rules(spark):
+    # Made-up user names and e-mail addresses, several deliberately malformed.
     accounts = spark.createDataFrame([
         (1, "  good_name ", "A@B.CO ", None, None, TS),
         (2, "ab", "no-at-sign", None, None, TS),
