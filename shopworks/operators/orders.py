@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopworks.functions.addresses import address_struct, parse_address
+from shopworks.functions.addresses import address_struct, with_parsed_address
 from shopworks.functions.dates import us_date
 from shopworks.functions.images import NO_IMAGE
 from shopworks.functions.pricing import line_total
@@ -14,7 +14,8 @@ from shopworks.sources.schemas import ADDRESS_FIELDS
 
 
 def parse_shipping_addresses(shop_orders: DataFrame) -> DataFrame:
-    parsed = shop_orders.select(F.col("id").alias("order_id"), parse_address(F.col("shipping_address")).alias("a"))
+    parsed = with_parsed_address(shop_orders.select(F.col("id").alias("order_id"), "shipping_address"),
+                                 "shipping_address", "a")
     return parsed.select("order_id", *[F.col(f"a.{f}").alias(f) for f in ADDRESS_FIELDS], F.col("a.valid"))
 
 
@@ -78,9 +79,10 @@ def order_details(
     )
     users = accounts.select(F.col("id").alias("user_id"), "username", "email")
     out = orders.join(users, "user_id", "left").join(items, F.col("id") == F.col("order_id"), "left")
+    out = with_parsed_address(out, "shipping_address", "_addr")
     return out.select(
         F.col("id").alias("order_id"), "user_id", "username", "email", "status", "total_amount", "created_at",
-        address_struct(parse_address(F.col("shipping_address"))).alias("shipping"),
+        address_struct(F.col("_addr")).alias("shipping"),
         F.coalesce(F.col("items"), F.array().cast(ITEM_TYPE)).alias("items"),
     )
 
@@ -89,7 +91,8 @@ def order_history(shop_orders: DataFrame, order_lines: DataFrame, user_id=None)
     orders = shop_orders if user_id is None else shop_orders.where(F.col("user_id") == user_id)
     counts = order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
     joined = orders.join(counts, F.col("id") == F.col("order_id"), "left").drop("order_id")
-    addr = parse_address(F.col("shipping_address"))
+    joined = with_parsed_address(joined, "shipping_address", "_addr")
+    addr = F.col("_addr")
     return joined.select(
         "user_id", F.col("id").alias("order_id"), "created_at", "status", "total_amount",
         F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count"),
