@@ -189,7 +189,7 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         stacked = counts.select(
             F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in flags])).alias("x")
         )
-        reports.append(stacked.select(F.lit(name).alias("table_name"), "x.rule", F.col("x.violations").cast("bigint")))
+        reports.append(stacked.select(F.lit(name).alias("table_name"), "x.rule", F.col("x.violations").cast("bigint").alias("violations")))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
