@@ -72,3 +72,10 @@ def reviews_enriched(reviews: DataFrame, accounts: DataFrame, products: DataFram
     return rows.join(users, "user_id").join(names, "product_id").select(
         "id", "product_id", "product_name", "user_id", "username", "rating", "comment", "created_at"
     ).orderBy(F.desc("created_at"), "id")
+
+
+def lookup(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns match a row of ``keys`` (the store's find-by-key family, run
+    for a whole table of keys at once as a semi join)."""
+    cols = [on] if isinstance(on, str) else list(on)
+    return df.join(keys.select(*cols).distinct(), cols, "left_semi")

@@ -122,3 +122,17 @@ def load_shop_tables(spark: SparkSession, folder: str, snapshot_dir: str) -> Dat
     for part in counts[1:]:
         report = report.unionByName(part)
     return report
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, num_partitions: int, lower_id: int, upper_id: int,
+                    properties: dict[str, str] | None = None, table: str | None = None) -> DataFrame:
+    """Scan one store table from a relational database in ``num_partitions`` parallel id ranges.
+
+    Column types follow the declared schema (``customSchema``), so the result matches the Parquet scans.
+    ``table`` names the database table when it differs from the store table name.
+    """
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in SCHEMAS[name].fields)
+    opts = {**(properties or {}), "customSchema": schema}
+    df = spark.read.jdbc(url, table or name, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=num_partitions, properties=opts)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])

@@ -193,3 +193,12 @@ def test_redemption_race_for_last_use(spark):
     got = {r.seq: (r.coupon_id, r.outcome) for r in CP.redeem_coupons(log, book).collect()}
     assert got == {10: (1, "accepted"), 11: (1, "exhausted"), 12: (None, "unknown"), 13: (2, "accepted"),
                    14: (None, "missing")}
+
+
+def test_lookup_by_keys(spark):
+    from shopworks.operators.customers import lookup
+
+    accounts = spark.createDataFrame([(i, f"u{i}", f"u{i}@x.io", None, None, TS) for i in range(1, 6)],
+                                     SCHEMAS["accounts"])
+    keys = spark.createDataFrame([(2,), (4,), (4,), (9,)], "id bigint")
+    assert sorted(r.id for r in lookup(accounts, keys, "id").collect()) == [2, 4]
