@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +22,10 @@ def _distances(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 
 def _pages(tree: int, ids: np.ndarray, vectors: np.ndarray, size: int, fanout: int) -> Iterator[tuple]:
-    """The pages of one tree, each after its parent; page 0 is the root."""
-    waiting, page = [(0, -1, np.arange(len(ids)), None)], 0
+    """The pages of one tree, each after its parent; page 0 is the root. Leaves are in the order of ids."""
+    waiting, page = [(-1, np.argsort(ids, kind="stable"), None)], 0
     while waiting:
-        _, parent, members, above = waiting.pop()
+        parent, members, above = waiting.pop()
         own = vectors[members]
         centre = own[np.argmin(_distances(own, own.mean(axis=0)))]
         away = _distances(own, centre)
@@ -38,16 +37,17 @@ def _pages(tree: int, ids: np.ndarray, vectors: np.ndarray, size: int, fanout: i
         )
         if not leaf:
             # Members go to the nearest of some spread-out pivots; equal vectors can't be told apart, so they are cut by count.
-            pivots = own[np.argsort(away, kind="stable")[np.linspace(0, len(own) - 1, fanout).astype(int)]]
+            count = min(fanout, -(-len(members) // size))
+            pivots = own[np.argsort(away, kind="stable")[np.linspace(0, len(own) - 1, count).astype(int)]]
             nearest = np.argmin(((own**2).sum(axis=1)[:, None] - 2 * own @ pivots.T) + (pivots**2).sum(axis=1), axis=1)
-            parts = [members[nearest == i] for i in range(fanout)]
+            parts = [members[nearest == i] for i in range(count)]
             if max(map(len, parts)) == len(members):
                 parts = np.array_split(members, -(-len(members) // size))
-            waiting += [(0, page, x, centre) for x in parts if len(x)]
+            waiting += [(page, x, centre) for x in parts if len(x)]
         page += 1
 
 
-def build_index(vectors: DataFrame, key: str, vector: str, tree_rows: int = 8192, page_rows: int = 128, fanout: int = 16) -> DataFrame:
+def build_index(vectors: DataFrame, key: str, vector: str, tree_rows: int = 8192, page_rows: int = 512, fanout: int = 16) -> DataFrame:
     """Deal the vectors into M-trees of about ``tree_rows`` and store the trees' pages, one row for each.
 
     A page has a centre, the covering radius around it, the distance to its parent's centre and the largest
@@ -83,52 +83,59 @@ class _Tree:
         }
         self.children = {p: np.array(c) for p, c in self.children.items()}
 
-    def search(self, key: int, query: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` best (score, -id) of the vectors that have another id than ``key``.
+    def search(self, keys: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` best vectors of another id than its key: query numbers, ids and scores.
 
         For a page at distance d, no vector is nearer than d minus the radius, which bounds its inner product
-        by (|query|² + |vector|² - distance²) / 2. The page of the highest bound is opened first, until no
-        bound reaches the k-th score. The parent's distance alone often rules a page or a vector out.
+        by (|query|² + |vector|² - distance²) / 2. Every query opens its page of the highest bound next, until
+        none of its bounds reaches its k-th score; queries that open the same page do so together. Distances
+        to the parent or centre that are stored with pages and vectors rule many out before any is computed.
         """
-        own = float(query @ query)
-        best: list[tuple[float, int]] = []
-
-        def bound(norm, least):
-            return (own + norm - np.maximum(least, 0) ** 2) / 2 + 1e-3  # room for rounding; scores are integers
-
-        root = float(np.sqrt(((query - self.centres[0]) ** 2).sum()))
-        queue = [(-np.inf, 0, root)]
-        while queue:
-            reach, page, away = heapq.heappop(queue)
-            floor = best[0][0] if len(best) == k else -np.inf
-            if -reach < floor:
+        n, pages = len(queries), len(self.radius)
+        own = (queries**2).sum(axis=1)
+        bounds, away = np.full((n, pages), -np.inf), np.zeros((n, pages))
+        bounds[:, 0], away[:, 0] = np.inf, _distances(queries, self.centres[0])
+        best = np.full((n, k), -np.inf)
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def bound(rows: np.ndarray, norm: np.ndarray, least: np.ndarray) -> np.ndarray:
+            return (own[rows, None] + norm - np.maximum(least, 0) ** 2) / 2 + 1e-3  # room for rounding; scores are integers
+
+        while True:
+            opened = bounds.argmax(axis=1)
+            highest = bounds[np.arange(n), opened]
+            active = np.flatnonzero((highest > -np.inf) & (highest >= best.min(axis=1)))
+            if not len(active):
                 break
-            if page in self.leaves:
-                ids, vectors, distances = self.leaves[page]
-                norms = self.norm[page]
-                open_ = np.flatnonzero((bound(norms, np.abs(away - distances)) >= floor) & (ids != key))
-                scores = vectors[open_] @ query
-                if len(best) == k:
-                    chosen = scores >= floor
-                    open_, scores = open_[chosen], scores[chosen]
-                if len(open_) > k:  # only the best k of a page matter, ties to the smaller id
-                    first = np.lexsort((ids[open_], -scores))[:k]
-                    open_, scores = open_[first], scores[first]
-                for found in zip(scores.tolist(), (-ids[open_]).tolist()):
-                    if len(best) < k:
-                        heapq.heappush(best, found)
-                    elif found > best[0]:
-                        heapq.heapreplace(best, found)
-                continue
-            below = self.children[page]
-            least = np.abs(away - self.to_parent[below]) - self.radius[below]
-            below = below[bound(self.norm[below], least) >= floor]
-            distances = _distances(self.centres[below], query)
-            bounds = bound(self.norm[below], distances - self.radius[below])
-            for found in zip((-bounds).tolist(), below.tolist(), distances.tolist()):
-                if -found[0] >= floor:
-                    heapq.heappush(queue, found)
-        return best
+            bounds[active, opened[active]] = -np.inf
+            for page in np.unique(opened[active]).tolist():
+                rows = active[opened[active] == page]
+                floor, at = best[rows].min(axis=1)[:, None], away[rows, page, None]
+                if page in self.leaves:
+                    ids, vectors, distances = self.leaves[page]
+                    needed = (bound(rows, self.norm[page], np.abs(at - distances)) >= floor).any(axis=0)
+                    ids = ids[needed]
+                    scores = queries[rows] @ vectors[needed].T
+                    scores[ids == keys[rows, None]] = -np.inf
+                    best[rows] = np.partition(np.concatenate([best[rows], scores], axis=1), -k, axis=1)[:, -k:]
+                    floor = best[rows].min(axis=1)[:, None]
+                    ties = scores == floor  # of a page's equal scores, the k smallest ids are enough
+                    kept = ((scores > floor) | ties & (ties.cumsum(axis=1) <= k)) & (scores > -np.inf)
+                    row, column = np.nonzero(kept)
+                    found.append((rows[row], ids[column], scores[row, column]))
+                else:
+                    below = self.children[page]
+                    near = bound(rows, self.norm[below], np.abs(at - self.to_parent[below]) - self.radius[below]) >= floor
+                    below = below[near.any(axis=0)]
+                    cells, centres = np.ix_(rows, below), self.centres[below]
+                    squares = own[rows, None] + (centres**2).sum(axis=1) - 2 * queries[rows] @ centres.T
+                    away[cells] = np.sqrt(np.maximum(squares, 0))
+                    bounds[cells] = bound(rows, self.norm[below], away[cells] - self.radius[below])
+        query, ids, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[first], ids[first], scores[first].astype(np.int64)
 
 
 def top_inner_products(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int, block_rows: int = 4096) -> DataFrame:
@@ -152,12 +159,11 @@ def top_inner_products(index: DataFrame, queries: DataFrame, key: str, vector: s
     shared = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def search(pages: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(pages) and len(rows):
-            tree = _Tree(pages)
-            for query, v in zip(rows["id"], rows["v"]):
-                found += [(query, -i, int(s)) for s, i in tree.search(query, np.asarray(v, np.float64), k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if not len(pages) or not len(rows):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        keys = rows["id"].to_numpy(np.int64)
+        query, ids, scores = _Tree(pages).search(keys, np.stack(rows["v"]).astype(np.float64), k)
+        return pd.DataFrame({"query_id": keys[query], "vec_id": ids, "score": scores})
 
     hits = shared.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
