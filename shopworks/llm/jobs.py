@@ -89,13 +89,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents' tokens into sequences; ``tokenizer`` is a file of the ``tokenizers`` library."""
+    """Pack all documents' tokens into sequences; ``tokenizer`` is a vocabulary file."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer or default_tokenizer(), END_OF_TEXT, SEQUENCE_TOKENS)
     return piece_digests(pieces)
 
 
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,21 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from shopworks.llm.tokens import WordCache
-
-_caches: dict[str, WordCache] = {}
-
-
-def word_cache(path: str) -> WordCache:
-    """The worker's cache over the ``tokenizers`` file at ``path``; special strings are ordinary text."""
-    if path not in _caches:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(path)
-        model.encode_special_tokens = True
-        _caches[path] = WordCache(lambda words: (x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)))
-    return _caches[path]
+from shopworks.llm.tokens import encoder
 
 
 def near_equal(sizes: list[int], windows: int) -> list[list[int]]:
@@ -68,6 +53,8 @@ def pack(
 ) -> DataFrame:
     """Pack every row's token ids, each followed by ``end_id``, into sequences of at most ``capacity`` ids.
 
+    ``tokenizer`` is the path of a vocabulary file that all workers can read (see ``tokens.encoder``).
+
     A document's ids are first cut into full sequences. What remains is kept whole and collected until it
     would fill ``block`` sequences; that block is dealt into windows of near equal length. A task holds one
     block at a time, and no rows move between tasks.
@@ -85,7 +72,7 @@ def pack(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_cache(tokenizer)
+        encode = encoder(tokenizer)
         next_id = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         total = 0
@@ -108,7 +95,7 @@ def pack(
         for batch in batches:
             types = [batch.schema.field(key).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for doc, words in zip(batch.column(key), batch.column(text)):
-                doc, ids = doc.as_py(), cache.ids(words.as_py() or "") + end
+                doc, ids = doc.as_py(), encode(words.as_py() or "") + end
                 n = len(ids) // 4
                 full = n // capacity
                 if full:

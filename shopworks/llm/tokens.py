@@ -1,55 +1,37 @@
-"""Token ids of texts, with each distinct word encoded once."""
+"""Token ids of texts in public vocabularies."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import base64
+import os
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
+#: How byte-level BPE vocabularies split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class WordCache:
-    """Encodes texts with a byte-level BPE vocabulary, remembering the ids of the words it has seen.
 
-    Such a vocabulary never merges across a space that stands between two other characters, so a text's ids
-    are those of its words (each with the space before it) in a row. White space of any other form stays
-    inside the word it touches. ``encode`` takes a list of strings and returns a list of id lists. The
-    cache starts anew at ``limit`` words, which bounds its memory.
+@cache
+def encoder(path: str, dtype: str = "<u4") -> Callable[[str], bytes]:
+    """A function from a text to its ids, as integers of the numpy type ``dtype``; made once in each process.
+
+    A ``.tiktoken`` file holds the merge ranks of a byte-level BPE vocabulary, a ``.json`` file any model of the
+    ``tokenizers`` library. For the same vocabulary both give the same ids, the first in a third of the time.
+    The strings of special tokens are encoded as ordinary text.
     """
+    if path.endswith(".tiktoken"):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        model = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: np.array(model.encode_ordinary(text), dtype).tobytes()
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], dtype: str = "<u4", limit: int = 1_000_000) -> None:
-        self.encode, self.dtype, self.limit = encode, dtype, limit
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian integers of the type ``dtype``."""
-        words = text.split(" ")
-        if "" in words or not text.isprintable():
-            words = self._joined(words)
-        try:
-            return self._all(words)
-        except KeyError:
-            self._learn(words)
-            return self._all(words)
-
-    def _all(self, words: list[str]) -> bytes:
-        # The first word has no space before it, so it is kept under another key.
-        return self.known["\0" + words[0]] + b"".join(map(self.known.__getitem__, words[1:]))
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > self.limit:
-            self.known.clear()
-        first = "\0" + words[0]
-        new = [w for w in dict.fromkeys(words[1:]) if w not in self.known]
-        found = self.encode([words[0], *(" " + w for w in new)])
-        self.known.update(zip([first, *new], (np.array(x, self.dtype).tobytes() for x in found), strict=True))
-
-    @staticmethod
-    def _joined(words: list[str]) -> list[str]:
-        """Put words back together where the space between them touches other white space."""
-        out = words[:1]
-        for word in words[1:]:
-            if not word or word[0].isspace() or not out[-1] or out[-1][-1].isspace():
-                out[-1] += " " + word
-            else:
-                out.append(word)
-        return out
+    known = Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    return lambda text: np.array(known.encode(text, add_special_tokens=False).ids, dtype).tobytes()

@@ -138,15 +138,15 @@ def test_ablation_counts_what_a_rule_alone_rejects(docs):
     assert found == expected
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+@pytest.fixture(scope="module", params=["json", "tiktoken"])
+def tokenizer(request):
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{request.param}")
 
 
 def test_packing_round_trip(docs, tokenizer):
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_file(tokenizer)
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     model.encode_special_tokens = True
     pieces = packing.pack(docs, tokenizer, 1, 2048).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
