@@ -173,7 +173,7 @@ def merge_carts(account_lines: DataFrame, guest_lines: DataFrame) -> DataFrame:
     both = account_lines.select("user_id", "product_id", "quantity").unionByName(
         guest_lines.select("user_id", "product_id", "quantity")
     )
-    return both.groupBy("user_id", "product_id").agg(F.sum("quantity").cast("int").alias("quantity"))
+    return both.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("quantity"))
 
 
 CHECKOUT_MESSAGES = ("Payment method is required", "Shipping address is required", "Cart is empty")

@@ -280,20 +280,10 @@ def product_faqs_ranked(product_faqs: DataFrame) -> DataFrame:
     )
 
 
-def latest_feedback(reviews: DataFrame, accounts: DataFrame, k: int = 6) -> DataFrame:
-    """The ``k`` newest rated testimonials: reviewer name, rating and text.
-
-    Site testimonials are the store's rated reviews with a non-empty comment; the name is the reviewer's
-    username.
-    """
-    order = [F.desc("created_at"), F.desc("id")]
-    rated = reviews.where(F.col("rating").isNotNull() & F.col("comment").isNotNull() & (F.col("comment") != ""))
-    top = rated.orderBy(*order).limit(k)
-    users = accounts.select(F.col("id").alias("user_id"), F.col("username").alias("name"))
-    return top.join(small_side(users.join(top.select("user_id"), "user_id", "left_semi")), "user_id", "left").select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-        F.col("id").alias("review_id"), "name", "rating", F.col("comment").alias("content"), "created_at",
-    ).orderBy("position")
+def latest_feedback(testimonials: DataFrame, k: int = 6) -> DataFrame:
+    """The ``k`` newest site testimonials, the higher id first among equal times: name, rating and text."""
+    newest = testimonials.orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+    return newest.select("id", "name", "rating", "content", "created_at")
 
 
 def inventory_stats(products: DataFrame) -> DataFrame:

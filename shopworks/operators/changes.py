@@ -8,8 +8,9 @@ aggregation over keys, and the new snapshot is written to a new location by the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.functions.dates import ts_literal
@@ -157,13 +158,28 @@ def set_order_statuses(shop_orders: DataFrame, changes: DataFrame) -> ChangeResu
     return ChangeResult(table.select("id", "status"), {"shop_orders": table}, rejected)
 
 
+ACCOUNT_STATUSES = ("active", "inactive", "banned")
+
+
+def set_account_statuses(accounts: DataFrame, changes: DataFrame) -> ChangeResult:
+    """Apply status changes (``seq``, ``user_id``, ``status``); the valid change with the highest seq wins,
+    and accounts without one keep their status, null included."""
+    known = F.coalesce(F.col("status").isin(*ACCOUNT_STATUSES), F.lit(False))
+    rejected = changes.where(~known).select("seq", "user_id", "status", F.lit("invalid_status").alias("reason"))
+    latest = changes.where(known).groupBy(F.col("user_id").alias("id")).agg(F.max_by("status", "seq").alias("_new"))
+    table = accounts.join(latest, "id", "left").withColumn("status", F.coalesce("_new", "status")).select(*accounts.columns)
+    return ChangeResult(table.select("id", "status"), {"accounts": table}, rejected)
+
+
 KEEP_WHEN_EMPTY = ("address", "city", "state", "zip_code")
 
 
-def upsert_profiles(profiles: DataFrame, accounts: DataFrame, forms: DataFrame) -> ChangeResult:
+def upsert_profiles(profiles: DataFrame, accounts: DataFrame, forms: DataFrame,
+                    as_of="2025-07-01 00:00:00") -> ChangeResult:
     """Apply profile forms in ``seq`` order: names are overwritten, address details keep their current
     value when the submitted one is null or empty, and the account e-mail is overwritten. Accounts
-    without a profile get one; forms for unknown accounts are ignored."""
+    without a profile get one; forms for unknown accounts are ignored. ``as_of`` becomes the update time of
+    profiles with a form, and the creation time of new ones."""
     forms = forms.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     agg = [F.max_by(F.struct("first_name", "last_name", "email"), "seq").alias("_last")]
     for c in KEEP_WHEN_EMPTY:
@@ -176,7 +192,7 @@ def upsert_profiles(profiles: DataFrame, accounts: DataFrame, forms: DataFrame)
         F.when(F.col("_last").isNotNull(), F.col("_last.first_name")).otherwise(F.col("first_name")).alias("first_name"),
         F.when(F.col("_last").isNotNull(), F.col("_last.last_name")).otherwise(F.col("last_name")).alias("last_name"),
     ] + [F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) for c in KEEP_WHEN_EMPTY] + [F.col("phone")]
-    new_profiles = merged.select("user_id", *cols, F.col("_last.email").alias("_email"))
+    new_profiles = merged.select("user_id", *cols, F.col("_last").isNotNull().alias("_changed"))
     emails = latest.select(F.col("user_id").alias("id"), F.col("_last.email").alias("_new_email"),
                            F.lit(True).alias("_hit"))
     new_accounts = accounts.join(emails, "id", "left").withColumn(
@@ -185,15 +201,18 @@ def upsert_profiles(profiles: DataFrame, accounts: DataFrame, forms: DataFrame)
     out = new_profiles.join(new_accounts.select(F.col("id").alias("user_id"), "email"), "user_id").select(
         "user_id", *PROFILE_FIELDS, "email"
     )
-    profile_table = _profiles_table(profiles, new_profiles)
+    profile_table = _profiles_table(profiles, new_profiles, ts_literal(as_of))
     return ChangeResult(out, {"profiles": profile_table, "accounts": new_accounts})
 
 
-def _profiles_table(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Full profile rows: updated rows keep their id and times; inserted rows get new ids."""
+def _profiles_table(old: DataFrame, new: DataFrame, now: Column) -> DataFrame:
+    """Full profile rows: existing rows keep their id and creation time, inserted rows get new ones."""
     keep = old.groupBy("user_id").agg(F.min("id").alias("id"), F.min("created_at").alias("created_at"),
                                       F.max("updated_at").alias("updated_at"))
-    rows = new.join(keep, "user_id", "left")
+    rows = new.join(keep, "user_id", "left").withColumns({
+        "created_at": F.coalesce("created_at", now),
+        "updated_at": F.when(F.col("_changed") | F.col("updated_at").isNull(), now).otherwise(F.col("updated_at")),
+    })
     fresh = bucketed_rank(rows.where(F.col("id").isNull()), [], "user_id", out="_rank")
     base = max_id(old)
     inserted = fresh.withColumn("id", F.lit(base) + F.col("_rank")).drop("_rank")
@@ -206,16 +225,16 @@ def register_users(spark: SparkSession, accounts: DataFrame, signups: DataFrame,
     """Register sign-ups in ``seq`` order: invalid, username_taken, email_taken or accepted.
 
     A sign-up is accepted when no existing account and no earlier accepted sign-up shares its username
-    (ignoring case) or its normalised e-mail. The accepted set is found in rounds: every candidate that
+    (ignoring case and outer blanks) or its normalised e-mail. The accepted set is found in rounds: every candidate that
     is the earliest remaining one for both its keys is accepted, and candidates sharing a key with it
     drop out. Each round is checkpointed to keep the plan short.
     """
     rows = signups.select(
         "seq", "username", "email",
-        F.lower(F.col("username")).alias("_uname"), normalized_email(F.col("email")).alias("_mail"),
+        F.lower(js_trim(F.col("username"))).alias("_uname"), normalized_email(F.col("email")).alias("_mail"),
         (F.size(account_errors(F.col("username"), F.col("email"))) > 0).alias("_invalid"),
     )
-    taken_names = accounts.select(F.lower("username").alias("_uname")).distinct()
+    taken_names = accounts.select(F.lower(js_trim(F.col("username"))).alias("_uname")).distinct()
     taken_mails = accounts.select(normalized_email(F.col("email")).alias("_mail")).distinct()
     rows = rows.join(taken_names.withColumn("_name_exists", F.lit(True)), "_uname", "left").join(
         taken_mails.withColumn("_mail_exists", F.lit(True)), "_mail", "left"
@@ -224,7 +243,7 @@ def register_users(spark: SparkSession, accounts: DataFrame, signups: DataFrame,
     rows = rows.checkpoint()
     candidates = rows.where(~F.col("_invalid") & F.col("_name_exists").isNull() & F.col("_mail_exists").isNull())
     candidates = candidates.select("seq", "_uname", "_mail")
-    accepted = None
+    rounds = [candidates.limit(0)]
     while True:
         first_name = candidates.groupBy("_uname").agg(F.min("seq").alias("seq"))
         first_mail = candidates.groupBy("_mail").agg(F.min("seq").alias("seq"))
@@ -233,12 +252,11 @@ def register_users(spark: SparkSession, accounts: DataFrame, signups: DataFrame,
         ).checkpoint()
         if winners.isEmpty():
             break
-        accepted = winners if accepted is None else accepted.unionByName(winners).checkpoint()
+        rounds.append(winners)
         candidates = candidates.join(winners.select("_uname"), "_uname", "left_anti").join(
             winners.select("_mail"), "_mail", "left_anti"
         ).checkpoint()
-    if accepted is None:
-        accepted = candidates.limit(0)
+    accepted = reduce(DataFrame.unionByName, rounds)
     first_accepted_name = accepted.groupBy("_uname").agg(F.min("seq").alias("_name_seq"))
     decided = rows.join(accepted.select("seq", F.lit(True).alias("_accepted")), "seq", "left").join(
         first_accepted_name, "_uname", "left"

@@ -92,8 +92,7 @@ def product_faqs_ranked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    t = StoreTables(spark, folder)
-    return C.latest_feedback(t.reviews, t.accounts)
+    return C.latest_feedback(spark.read.parquet(f"{folder}/testimonials.parquet"))
 
 
 def inventory_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ read back from the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopworks.operators import changes as M
+from shopworks.operators.carts import apply_cart_commands
 from shopworks.operators.carts import merge_carts as _merge
 from shopworks.plans.output import output_root, save
 from shopworks.sources.tables import StoreTables
@@ -50,6 +52,11 @@ def set_order_statuses(spark: SparkSession, folder: str, changes: DataFrame, out
     return write_result(spark, M.set_order_statuses(t.shop_orders, changes), "set_order_statuses", out_dir)
 
 
+def set_account_statuses(spark: SparkSession, folder: str, changes: DataFrame, out_dir: str | None = None):
+    t = StoreTables(spark, folder)
+    return write_result(spark, M.set_account_statuses(t.accounts, changes), "set_account_statuses", out_dir)
+
+
 def upsert_profiles(spark: SparkSession, folder: str, forms: DataFrame, out_dir: str | None = None):
     t = StoreTables(spark, folder)
     return write_result(spark, M.upsert_profiles(t.profiles, t.accounts, forms), "upsert_profiles", out_dir)
@@ -83,5 +90,9 @@ def backfill_image_urls(spark: SparkSession, folder: str, out_dir: str | None =
     return write_result(spark, M.backfill_image_urls(t.products), "backfill_image_urls", out_dir)
 
 
-def merge_carts(spark: SparkSession, folder: str, account_lines: DataFrame, guest_lines: DataFrame) -> DataFrame:
-    return _merge(account_lines, guest_lines)
+def merge_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account carts after the request log, merged with the carts of the guest sessions that logged in then."""
+    t = StoreTables(spark, folder)
+    guests = spark.read.parquet(f"{folder}/guest_carts.parquet").where("user_id IS NOT NULL AND quantity >= 1")
+    guests = guests.join(t.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    return _merge(apply_cart_commands(t.cart_log, t.products), guests)

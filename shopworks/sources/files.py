@@ -9,7 +9,10 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 # On write an empty string is quoted ("") so that it stays apart from a null (an empty field). On read
 # the parser reports an unquoted empty field as the null marker and a quoted one as the empty string.
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Outer blanks belong to the text; Spark's writer would strip them.
+CSV_WRITE_OPTIONS = {
+    **CSV_OPTIONS, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 

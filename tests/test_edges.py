@@ -109,12 +109,18 @@ def test_address_parsing(spark):
         (4, 1, Decimal("1"), None, "12 Main St", None, TS),
         (5, 1, Decimal("1"), None, "", None, TS),
         (6, 1, Decimal("1"), None, "[1,2]", None, TS),
+        (7, 1, Decimal("1"), None, '{"fullName":"A"} xx', None, TS),
+        (8, 1, Decimal("1"), None, '{"fullName":"A"}{"fullName":"B"}', None, TS),
+        (9, 1, Decimal("1"), None, "{'fullName':'A'}", None, TS),
+        (10, 1, Decimal("1"), None, '\n"{\\"fullName\\":\\"Cy\\"}"', None, TS),
     ], SCHEMAS["shop_orders"])
     got = {r.order_id: r for r in O.parse_shipping_addresses(orders).collect()}
     assert got[1].valid and got[1].fullName == "Ann" and got[1].city == "Hà Nội" and got[1].zipCode == "12345"
     assert got[1].address == ""
     assert got[2].valid and got[2].fullName == "Bo" and got[2].phone == ""
-    for k, raw in ((3, '{"fullName":"Cut'), (4, "12 Main St"), (5, ""), (6, "[1,2]")):
+    assert got[10].valid and got[10].fullName == "Cy"
+    for k, raw in ((3, '{"fullName":"Cut'), (4, "12 Main St"), (5, ""), (6, "[1,2]"), (7, '{"fullName":"A"} xx'),
+                   (8, '{"fullName":"A"}{"fullName":"B"}'), (9, "{'fullName':'A'}")):
         assert not got[k].valid and got[k].address == raw and got[k].fullName == ""
 
 

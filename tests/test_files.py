@@ -13,7 +13,8 @@ from shopworks.sources.files import read_csv_report, read_json_lines, write_csv_
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("amount", T.DecimalType(20, 2))])
 # Made-up report rows for the test.
-ROWS = [(1, 'a, "quoted"\nname', Decimal("1.50")), (2, None, None), (3, "Ète 😀", Decimal("0.00")), (4, "", Decimal("2"))]
+ROWS = [(1, 'a, "quoted"\nname', Decimal("1.50")), (2, None, None), (3, "Ète 😀", Decimal("0.00")), (4, "", Decimal("2")),
+        (5, "  outer blanks ", Decimal("3.00"))]
 
 
 def test_csv_round_trip(spark):
