@@ -20,3 +20,9 @@ def save(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
     path = f"{root}/{name}.parquet"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def grown_table(spark: SparkSession, folder: str, added: str, name: str) -> DataFrame:
+    """The table ``name`` in ``folder`` together with the rows appended to it under ``added``."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    return table.unionByName(spark.read.schema(table.schema).parquet(f"{added}/{name}.parquet"))
