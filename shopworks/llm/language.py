@@ -79,7 +79,9 @@ def train_text_model(docs: DataFrame, text: str = "text", label: str = "lang", s
         raise ValueError(f"no row has both {text} and {label}")
     languages = sorted(totals)
     smooth = np.stack([totals[x] for x in languages], axis=1) + 0.1
-    return TextModel(languages, np.log(smooth / smooth.sum(axis=0)).astype(np.float32))
+    # An unseen trigram counts little less than chance, so that a key or name can't outweigh the words around it.
+    weights = np.maximum(np.log(smooth / smooth.sum(axis=0)), -np.log(BUCKETS) - 2)
+    return TextModel(languages, weights.astype(np.float32))
 
 
 def with_scores(records: DataFrame, model: TextModel, text: str = "text") -> DataFrame:
