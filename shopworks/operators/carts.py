@@ -51,7 +51,10 @@ def is_reset() -> Column:
 
 
 def segmented(reqs: DataFrame) -> DataFrame:
-    """Cart requests with ``seg``: the seq of the next reset at or after each row (null if none)."""
+    """Cart requests with ``seg``: the seq of the next reset at or after each row (null if none).
+
+    Redelivered copies can't change a segment, so ``reqs`` may still hold them.
+    """
     rows = reqs.where(F.col("op").isin(*CART_OPS))
     return next_marker_seq(rows, ["user_id"], "seq", is_reset(), "seg")
 
@@ -69,7 +72,10 @@ def open_segment(reqs: DataFrame) -> DataFrame:
 
 
 def fold_lines(seg_rows: DataFrame, products: DataFrame) -> DataFrame:
-    """``(user_id, seg, product_id, quantity)`` for every line alive at the end of its segment."""
+    """``(user_id, seg, product_id, quantity)`` for every line alive at the end of its segment.
+
+    Only adds are summed, so only their redelivered copies are dropped; edits are looked up by highest seq.
+    """
     key = ["user_id", "seg", "product_id"]
     # The open segment's null tag becomes a sentinel so that equi-joins on the key match it.
     items = seg_rows.where(F.col("op").isin(*ITEM_OPS) & F.col("product_id").isNotNull()).select(
@@ -89,6 +95,7 @@ def fold_lines(seg_rows: DataFrame, products: DataFrame) -> DataFrame:
     known = products.select(F.col("id").alias("product_id"))
     adds = items.where((F.col("op") == "add") & (F.col("quantity") >= 1)).join(known, "product_id", "left_semi")
     joined = adds.join(edits, key, "left").where(F.col("_del").isNull() | (F.col("seq") > F.col("_del")))
+    joined = joined.dropDuplicates([*key, "seq"])
     s = F.col("_set_seq")
     per_line = joined.groupBy(*key, "_set_seq", "_set_qty").agg(
         F.count_if(s.isNotNull() & (F.col("seq") < s)).alias("_adds_before_set"),
@@ -106,14 +113,14 @@ def fold_lines(seg_rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def apply_cart_commands(cart_log: DataFrame, products: DataFrame) -> DataFrame:
     """Final stored cart of every account, without the add-to-cart limits."""
-    lines = fold_lines(open_segment(requests(cart_log)), products)
+    lines = fold_lines(open_segment(cart_log), products)
     return lines.select("user_id", "product_id", "quantity")
 
 
 def segment_lines(cart_log: DataFrame, products: DataFrame) -> DataFrame:
     """Lines at the end of every segment: ``seg`` null is the current cart, otherwise the cart just
     before the reset with that seq."""
-    return fold_lines(segmented(requests(cart_log)), products)
+    return fold_lines(segmented(cart_log), products)
 
 
 def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -181,13 +188,14 @@ CHECKOUT_MESSAGES = ("Payment method is required", "Shipping address is required
 
 def validate_checkouts(cart_log: DataFrame, products: DataFrame, seg_lines: DataFrame | None = None) -> DataFrame:
     """Every checkout request judged on payment method, address and the cart just before it."""
-    reqs = requests(cart_log)
     if seg_lines is None:
         seg_lines = segment_lines(cart_log, products)
     filled = seg_lines.where(F.col("seg").isNotNull()).select(F.col("seg").alias("seq")).distinct().withColumn(
         "_has_lines", F.lit(True)
     )
-    checkouts = reqs.where(F.col("op") == "checkout").select("seq", "user_id", "payment_method", "shipping_address")
+    checkouts = requests(cart_log.where(F.col("op") == "checkout")).select(
+        "seq", "user_id", "payment_method", "shipping_address"
+    )
     pm = F.col("payment_method")
     message = (
         F.when(pm.isNull() | (pm == ""), F.lit(CHECKOUT_MESSAGES[0]))
@@ -214,8 +222,8 @@ VERDICT_SCHEMA = T.StructType([
 def _replay_partition(batches):
     """Replay sorted (user_id, seg, seq) rows under the add-to-cart rules.
 
-    Rows arrive grouped by segment and ordered by seq; only the current segment's cart is held, and it
-    is bounded by the cart limit (at most 999 units). Batches stream through, so no group is collected.
+    Rows arrive grouped by segment and ordered by seq; only the current segment's cart is held. Adds stop
+    at the cart limit, so it has at most 999 lines. Batches stream through, so no group is collected.
     """
     names = VERDICT_SCHEMA.fieldNames()
     key = None

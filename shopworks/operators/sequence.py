@@ -53,7 +53,8 @@ def next_marker_seq(
         "_mark", F.when(is_marker, F.col(seq))
     )
     firsts = rows.groupBy(*keys, "_cell").agg(F.min("_mark").alias("_first"))
-    later = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, so that the frame only grows and each range costs one step.
+    later = Window.partitionBy(*keys).orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select(*keys, "_cell", F.min("_first").over(later).alias("_carry"))
     ahead = Window.partitionBy(*keys, "_cell").orderBy(F.desc(seq)).rowsBetween(Window.unboundedPreceding, 0)
     return (
