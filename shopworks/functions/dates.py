@@ -24,6 +24,12 @@ def minus_days(ts: Column, days: int) -> Column:
     return ts - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to the wall-clock time ``ts``, whatever the session's time zone."""
+    minutes = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def month_key(ts: Column) -> Column:
     """'YYYY-MM'."""
     return F.date_format(ts, "yyyy-MM")

@@ -55,7 +55,24 @@ def validate_products(products: DataFrame) -> DataFrame:
     return products.select("id", errors.alias("errors"))
 
 
+def product_edit_errors() -> Column:
+    """Update rules on the supplied fields of a product edit; a null or empty field isn't supplied."""
+    name, gender = F.col("name"), F.col("gender")
+    return error_map([
+        ("name", ~is_empty(name) & (F.char_length(name) < 3), "Product name must be at least 3 characters long"),
+        ("price", F.col("price") <= 0, "Price must be a positive number"),
+        ("discount_price", F.col("discount_price") <= 0, "Discount price must be a positive number"),
+        ("stock", F.col("stock") < 0, "Stock must be a non-negative number"),
+        ("gender", ~is_empty(gender) & ~gender.isin(*GENDERS), "Gender must be men, women, or kids"),
+    ])
+
+
 def validate_categories(categories: DataFrame, mode: str = "create") -> DataFrame:
+    return categories.select("id", category_errors(mode).alias("errors"))
+
+
+def category_errors(mode: str = "create") -> Column:
+    """Create or update rules on a category's name, description and image."""
     name, desc, image = F.col("name"), F.col("description"), F.col("image_url")
     if mode == "create":
         rules = [
@@ -72,7 +89,7 @@ def validate_categories(categories: DataFrame, mode: str = "create") -> DataFram
         ]
     else:
         raise ValueError("mode must be 'create' or 'update'")
-    return categories.select("id", error_map(rules).alias("errors"))
+    return error_map(rules)
 
 
 def validate_faqs(product_faqs: DataFrame) -> DataFrame:
@@ -112,6 +129,16 @@ def validate_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.select("id", account_errors(F.col("username"), F.col("email")).alias("errors"))
 
 
+def validate_account_edits(accounts: DataFrame) -> DataFrame:
+    """Every account against the rules of the admin's edit form, which takes values untrimmed."""
+    name, email = F.col("username"), F.col("email")
+    errors = error_map([
+        ("name", name.isNull() | (F.char_length(name) < 3), "Name must be at least 3 characters long"),
+        ("email", ~F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False)), "Please enter a valid email address"),
+    ])
+    return accounts.select("id", errors.alias("errors"))
+
+
 # Declared rules beyond keys and NOT NULL, per table.
 ENUMS = {
     "accounts": {"role": ROLES, "status": ACCOUNT_STATUSES},

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.operators import changes as M
+from shopworks.operators import edits as E
 from shopworks.operators.carts import apply_cart_commands
 from shopworks.operators.carts import merge_carts as _merge
 from shopworks.plans.output import output_root, save
@@ -80,6 +81,23 @@ def edit_reviews(spark: SparkSession, folder: str, changes: DataFrame, out_dir:
     return write_result(spark, M.edit_reviews(t.reviews, changes), "edit_reviews", out_dir)
 
 
+def edit_products(spark: SparkSession, folder: str, edits: DataFrame, out_dir: str | None = None):
+    return write_result(spark, E.edit_products(StoreTables(spark, folder).products, edits), "edit_products", out_dir)
+
+
+def edit_categories(spark: SparkSession, folder: str, edits: DataFrame, out_dir: str | None = None):
+    t = StoreTables(spark, folder)
+    return write_result(spark, E.edit_categories(t.categories, t.products, edits), "edit_categories", out_dir)
+
+
+def edit_faqs(spark: SparkSession, folder: str, edits: DataFrame, out_dir: str | None = None):
+    return write_result(spark, E.edit_faqs(StoreTables(spark, folder).product_faqs, edits), "edit_faqs", out_dir)
+
+
+def edit_addresses(spark: SparkSession, folder: str, edits: DataFrame, out_dir: str | None = None):
+    return write_result(spark, E.edit_addresses(StoreTables(spark, folder).addresses, edits), "edit_addresses", out_dir)
+
+
 def set_primary_images(spark: SparkSession, folder: str, choices: DataFrame, out_dir: str | None = None):
     t = StoreTables(spark, folder)
     return write_result(spark, M.set_primary_images(t.product_images, choices), "set_primary_images", out_dir)

@@ -34,6 +34,10 @@ def validate_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.validate_accounts(StoreTables(spark, folder).accounts)
 
 
+def validate_account_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.validate_account_edits(StoreTables(spark, folder).accounts)
+
+
 def audit_constraints(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Audit every table and write the violation report as a Parquet table; return the written report."""
     t = StoreTables(spark, folder)
