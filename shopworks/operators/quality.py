@@ -175,18 +175,27 @@ def _shared(df: DataFrame, key: Column, flag: str) -> DataFrame:
     return df.withColumn("_k", key).join(counted, "_k", "left").drop("_k")
 
 
+def _repeated(df: DataFrame, key: Column, nulls: bool) -> DataFrame:
+    """Number of rows whose ``key`` also occurs in another row, or is null if ``nulls``; an aggregation only."""
+    counts = df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
+    bad = F.when(F.col("_k").isNull(), F.lit(nulls)).otherwise(F.col("_c") > 1)
+    return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_c"))), F.lit(0)).cast("bigint").alias("violations"))
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per table and rule, zero counts included; each row counts once per rule."""
     reports = []
     for name in AUDITED:
         df = tables[name]
         flags: dict[str, Column] = {}
-        df = _shared(df, F.col("id"), "_dup_id")
-        flags["primary_key"] = F.col("id").isNull() | F.coalesce(F.col("_dup_id"), F.lit(False))
+        keys = {"primary_key": _repeated(df, F.col("id"), True)}
         flags["not_null"] = F.lit(False)
         for c in REQUIRED[name]:
             flags["not_null"] = flags["not_null"] | F.col(c).isNull()
-        if name in UNIQUE:
+        if len(UNIQUE.get(name, [])) == 1:
+            (c, fold), = UNIQUE[name]
+            keys["unique"] = _repeated(df, F.lower(F.col(c)) if fold else F.col(c), False)
+        elif name in UNIQUE:
             cond = F.lit(False)
             for i, (c, fold) in enumerate(UNIQUE[name]):
                 flag = f"_dup_{i}"
@@ -212,6 +221,8 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                 df = df.join(known, c, "left")
                 cond = cond | (F.col(c).isNotNull() & F.col(f"_fk_{i}").isNull())
             flags["foreign_key"] = cond
+        for rule, found in keys.items():
+            reports.append(found.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
         counts = df.agg(*[F.count_if(cond).alias(rule) for rule, cond in flags.items()])
         stacked = counts.select(
             F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in flags])).alias("x")

@@ -335,7 +335,9 @@ def recent_orders_with_items(
         F.count(F.lit(1)).alias("item_count"),
         F.array_sort(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("line_id", "name")))).alias("names"),
     )
-    users = accounts.select(F.col("id").alias("user_id"), "username")
+    users = accounts.select(F.col("id").alias("user_id"), "username").join(
+        F.broadcast(top.select("user_id")), "user_id", "left_semi"
+    )
     out = top.join(per_order, "order_id", "left").join(users, "user_id", "left")
     names = F.array_join(F.transform("names", lambda x: x["name"]), ", ")
     return out.select(

@@ -208,3 +208,10 @@ def test_lookup_by_keys(spark):
                                      SCHEMAS["accounts"])
     keys = spark.createDataFrame([(2,), (4,), (4,), (9,)], "id bigint")
     assert sorted(r.id for r in lookup(accounts, keys, "id").collect()) == [2, 4]
+
+
+def test_account_edit_rules(spark):
+    rows = [(1, "ab", "a@b.c"), (2, "any name!", " a@b.c"), (3, "abc", "a@b.c\n"), (4, "abc", "A@b.c.d"), (5, None, None)]
+    accounts = spark.createDataFrame(rows, "id long, username string, email string")
+    got = {r.id: set(r.errors) for r in Q.validate_account_edits(accounts).collect()}
+    assert got == {1: {"name"}, 2: {"email"}, 3: {"email"}, 4: set(), 5: {"name", "email"}}
