@@ -205,12 +205,12 @@ def products_by_category(
         rows = rows.where(search_predicate(search))
     rows = rows.select("id", "name", "category_id", "price", final_price().alias("final_price"), "created_at")
     if sort == "price-low":
-        order, lead = [F.asc("price"), F.asc("id")], F.col("price")
+        order = [F.asc("price"), F.asc("id")]
     elif sort == "price-high":
-        order, lead = [F.desc("price"), F.asc("id")], -F.col("price")
+        order = [F.desc("price"), F.asc("id")]
     else:
-        order, lead = [F.desc("created_at"), F.asc("id")], -F.unix_micros(F.col("created_at").cast("timestamp"))
-    ranked = ordered_position(rows, order, lead)
+        order = [F.desc("created_at"), F.asc("id")]
+    ranked = ordered_position(rows, order)
     return ranked.select(
         F.col("position").cast("bigint"), "id", "name", "category_id", "price", "final_price"
     ).orderBy("position")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopworks.session import shared_dir
+
 # Width of one range of the sequence column; a window never sees more than this many rows of a key.
 SEQ_BUCKET = 1 << 16
 
@@ -64,32 +66,22 @@ def next_marker_seq(
     )
 
 
-def ordered_position(
-    df: DataFrame, order: Sequence[Column], lead: Column, out: str = "position", buckets: int = 64
-) -> DataFrame:
+def ordered_position(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """Add ``out`` = 1-based position of each row in the total order ``order``.
 
-    ``lead`` is a numeric expression that never decreases along ``order`` (its leading key, negated for a
-    descending sort). Approximate quantiles of ``lead`` cut the rows into ordered ranges; range sizes are
-    counted, accumulated over the few ranges, and added to a row number inside each range. Only the
-    quantile boundaries (``buckets`` numbers) reach the driver.
+    Rows are dealt into as many ordered ranges as the session has shuffle partitions, by a sample of all
+    columns in ``order``, so rows that tie in the first can be parted. The dealt rows are checkpointed, as
+    another run could cut the ranges elsewhere. Range sizes, one number each, are accumulated and added to a
+    row number inside each range.
     """
-    keyed = df.withColumn("_lead", lead.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in keyed.approxQuantile("_lead", probs, 0.001) if b is not None))
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        rng = F.size(F.filter(arr, lambda b: b < F.col("_lead")))
-        rng = F.when(F.col("_lead").isNull(), F.lit(-1)).otherwise(rng)
-    else:
-        rng = F.lit(0)
-    keyed = keyed.withColumn("_range", rng)
-    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(df.sparkSession)
+    rows = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(*order)
     return (
-        keyed.join(F.broadcast(offsets), "_range")
+        rows.join(F.broadcast(offsets), "_range")
         .withColumn(out, F.col("_offset") + F.row_number().over(within))
-        .drop("_lead", "_range", "_offset")
+        .drop("_range", "_offset")
     )

@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 from shopworks.operators import images as IMG
 from shopworks.operators import reports as R
 from shopworks.plans.output import output_root, save
-from shopworks.sources.files import (read_csv_report, read_json_lines, read_uploads, write_csv_report,
-                                     write_json_lines)
+from shopworks.sources.files import read_csv_report, read_json_lines, write_csv_report, write_json_lines
 from shopworks.sources.tables import StoreTables
 
 DAILY_SCHEMA = T.StructType([
@@ -41,12 +40,12 @@ def export_products_json(spark: SparkSession, folder: str, start="2025-01-01 00:
     return read_json_lines(spark, path, PRODUCTS_SCHEMA)
 
 
-def ingest_product_images(spark: SparkSession, folder: str, uploads_dir: str, out_dir: str | None = None):
-    """Apply the image files under ``uploads_dir``; write products, gallery and the per-file report."""
+def ingest_product_images(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the ``uploads`` table; write products, gallery and a report with one row for each upload."""
     t = StoreTables(spark, folder)
     root = output_root(spark, "ingest_product_images", out_dir)
-    report, products, gallery = IMG.ingest_product_images(read_uploads(spark, uploads_dir), t.products,
-                                                          t.product_images)
+    uploads = spark.read.parquet(f"{folder}/uploads.parquet")
+    report, products, gallery = IMG.ingest_product_images(uploads, t.products, t.product_images)
     save(spark, products, root, "products")
     save(spark, gallery, root, "product_images")
     return save(spark, report, root, "report")

@@ -1,9 +1,8 @@
-"""File sinks for reports (CSV with a header, JSON Lines) and the image upload source."""
+"""File sinks for reports: CSV with a header, and JSON Lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
@@ -38,27 +37,3 @@ def write_json_lines(df: DataFrame, path: str, order: list[str]) -> None:
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
-
-
-MAX_UPLOAD_BYTES = 5 * 1024 * 1024
-# File extensions accepted as images, matched without regard to case.
-IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "webp")
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Uploaded files as ``path, file_name, length, modified`` (file contents are not read)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        "path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length",
-        F.col("modificationTime").alias("modified"),
-    )
-
-
-def extension(name: Column) -> Column:
-    """The file extension with its dot, as written (e.g. '.JPG'); '' when there is none."""
-    return F.regexp_extract(name, r"(\.[^./]+)$", 1)
-
-
-def is_image(name: Column) -> Column:
-    ext = F.lower(F.regexp_extract(name, r"\.([^./]+)$", 1))
-    return ext.isin(*IMAGE_EXTENSIONS)

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopworks.functions.shipping import by_value
-from shopworks.operators.carts import CART_OPS
+from shopworks.operators.carts import is_reset
 from shopworks.sources.schemas import SCHEMAS
-from shopworks.streaming.common import file_stream, read_batches, run_available
+from shopworks.streaming.common import current_rows, file_stream, run_available
 
 by_value(__name__)
 
@@ -37,64 +37,53 @@ STATE = T.StructType([
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    user = int(key[0])
+    last_seq, cart = -(1 << 62), {}
     if state.exists:
-        last_seq, pids, qtys = state.get
-        cart = dict(zip((int(p) for p in pids), (int(q) for q in qtys)))
-        last_seq = int(last_seq)
-    else:
-        cart, last_seq = {}, -(1 << 62)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if seq <= last_seq:
-            continue
+        last_seq, products, quantities = state.get
+        cart = dict(zip(products, quantities))
+    rows = pd.concat([b[["seq", "op", "product_id", "quantity"]] for b in batches]).drop_duplicates("seq")
+    rows = rows[rows["seq"] > last_seq].sort_values("seq")
+    resets = rows.loc[rows["op"] == "clear", "seq"]
+    if len(resets):  # what came before the last one has no effect
+        cart = {}
+        rows = rows[rows["seq"] >= resets.iloc[-1]]
+    for seq, op, product, quantity in zip(*(rows[c].tolist() for c in rows)):
         last_seq = seq
-        op = r.op
-        pid = None if pd.isna(r.product_id) else int(r.product_id)
-        qty = None if pd.isna(r.quantity) else int(r.quantity)
         if op == "add":
-            if pid is not None and bool(r.known) and qty is not None and qty >= 1:
-                cart[pid] = cart.get(pid, 0) + qty
-        elif op == "set":
-            if pid in cart and qty is not None:
-                if qty <= 0:
-                    del cart[pid]
-                else:
-                    cart[pid] = qty
-        elif op == "remove":
-            cart.pop(pid, None)
-        elif op == "clear":
-            cart.clear()
-        elif op == "checkout":
-            if r.payment_method is not None and r.payment_method == r.payment_method and r.payment_method != "" \
-                    and bool(r.has_address):
-                cart.clear()
-    state.update((last_seq, list(cart.keys()), list(cart.values())))
-    out = [(user, last_seq, None, None)] + [(user, last_seq, p, q) for p, q in cart.items()]
+            cart[product] = cart.get(product, 0) + quantity
+        elif op == "set" and product in cart:
+            if quantity > 0:
+                cart[product] = quantity
+            else:
+                del cart[product]
+    state.update((last_seq, list(cart), list(cart.values())))
+    out = [(*key, last_seq, None, None)] + [(*key, last_seq, p, q) for p, q in cart.items()]
     yield pd.DataFrame(out, columns=SNAPSHOT.fieldNames())
 
 
 def cart_stream(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """The stateful plan: stream rows joined to the static product ids, folded per account."""
+    """The stateful plan: requests that can change a cart, as add, set or clear, folded per account.
+
+    Everything that the catalog and a request's own fields decide is decided before the rows reach Python.
+    """
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("known"))
-    rows = requests.where(F.col("op").isin(*CART_OPS)).join(known, "product_id", "left").select(
-        "seq", "user_id", "op", "product_id", "quantity", "payment_method",
-        F.col("shipping_address").isNotNull().alias("has_address"),
-        F.coalesce("known", F.lit(False)).alias("known"),
+    op = F.when(is_reset(), "clear").when(F.col("op") == "remove", "set").when(F.col("op").isin("add", "set"), F.col("op"))
+    quantity = F.when(F.col("op") == "remove", 0).otherwise(F.col("quantity"))
+    rows = requests.select("seq", "user_id", "product_id", op.alias("op"), quantity.alias("quantity"))
+    complete = F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+    rows = rows.where((F.col("op") == "clear") | (F.col("op").isNotNull() & complete)).join(known, "product_id", "left")
+    rows = rows.where((F.col("op") != "add") | (F.col("known") & (F.col("quantity") >= 1))).select(
+        "seq", "user_id", "op", F.coalesce("product_id", F.lit(0)).alias("product_id"), F.coalesce("quantity", F.lit(0)).alias("quantity")
     )
     return rows.groupBy("user_id").applyInPandasWithState(
         _advance, SNAPSHOT, STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def current_carts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest snapshot per account, without the empty-cart markers."""
-    snaps = read_batches(spark, output_dir, SNAPSHOT)
-    latest = snaps.withColumn("_v", F.max("version").over(Window.partitionBy("user_id")))
-    return latest.where((F.col("version") == F.col("_v")) & F.col("product_id").isNotNull()).select(
-        "user_id", "product_id", "quantity"
-    ).dropDuplicates(["user_id", "product_id"])
+def latest_carts(snapshots: DataFrame) -> DataFrame:
+    """The last snapshot of every account, without the empty-cart markers."""
+    latest = snapshots.withColumn("_v", F.max("version").over(Window.partitionBy("user_id")))
+    return latest.where((F.col("version") == F.col("_v")) & F.col("product_id").isNotNull()).dropDuplicates(["user_id", "product_id"])
 
 
 def run_cart_state(spark: SparkSession, source_dir: str, products: DataFrame, output_dir: str,
@@ -102,4 +91,4 @@ def run_cart_state(spark: SparkSession, source_dir: str, products: DataFrame, ou
                    max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, SCHEMAS["cart_log"], file_glob, max_files_per_trigger)
     run_available(cart_stream(stream, products), output_dir, checkpoint_dir)
-    return current_carts(spark, output_dir)
+    return current_rows(spark, output_dir, SNAPSHOT, latest_carts).select("user_id", "product_id", "quantity")

@@ -1,8 +1,10 @@
 """Per-coupon use counts, kept current while coupon requests arrive on the cart request stream.
 
-Requests are matched to coupons by a stream-static join on the lower-cased code; each coupon's state
-is its accepted count and the last seq decided, so redelivered requests count once. Decisions follow
-the batch rules: expired requests and requests beyond the remaining uses are not counted.
+Requests are matched to coupons by a stream-static join on the lower-cased code, which also drops expired
+ones. The state is an accepted count and the last seq counted, so redelivered requests count once. A
+coupon with a usage limit has one state, since its requests compete for the remaining uses. Requests of an
+unlimited coupon don't, so they are dealt into ``PARTS`` states by their seq, and a popular code keeps many
+tasks busy.
 """
 
 from __future__ import annotations
@@ -10,19 +12,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopworks.functions.shipping import by_value
 from shopworks.sources.schemas import SCHEMAS
-from shopworks.streaming.common import file_stream, read_batches, run_available
+from shopworks.streaming.common import current_rows, file_stream, run_available
 
 by_value(__name__)
 
+#: States that share the requests of one unlimited coupon.
+PARTS = 64
+
 COUNT = T.StructType([
     T.StructField("coupon_id", T.LongType()),
+    T.StructField("part", T.IntegerType()),
     T.StructField("version", T.LongType()),
     T.StructField("accepted", T.LongType()),
 ])
@@ -30,42 +36,41 @@ STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("ac
 
 
 def _count(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    coupon = int(key[0])
-    last_seq, accepted = (int(state.get[0]), int(state.get[1])) if state.exists else (-(1 << 62), 0)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        if not pd.isna(r.expires_at) and r.expires_at <= r.ts:
-            continue
-        if not pd.isna(r.usage_limit) and (pd.isna(r.times_used) or r.times_used + accepted >= r.usage_limit):
-            continue
-        accepted += 1
+    last_seq, accepted = state.get if state.exists else (-(1 << 62), 0)
+    rows = pd.concat([b[["seq", "uses_left"]] for b in batches]).drop_duplicates("seq")
+    rows = rows[rows["seq"] > last_seq]
+    if len(rows):
+        last_seq = int(rows["seq"].max())
+        left = rows["uses_left"].iloc[0]  # the same in all rows of a coupon; null without a limit
+        accepted = accepted + len(rows) if pd.isna(left) else min(accepted + len(rows), max(int(left), 0))
     state.update((last_seq, accepted))
-    yield pd.DataFrame([(coupon, last_seq, accepted)], columns=COUNT.fieldNames())
+    yield pd.DataFrame([(*key, last_seq, accepted)], columns=COUNT.fieldNames())
 
 
 def coupon_stream(requests: DataFrame, coupons: DataFrame) -> DataFrame:
+    # A limit without a use count leaves nothing to use.
+    left = F.when(F.col("usage_limit").isNotNull(), F.coalesce(F.col("usage_limit") - F.col("times_used"), F.lit(0)))
     book = coupons.select(F.col("id").alias("coupon_id"), F.lower("code").alias("_code"), "expires_at",
-                          "usage_limit", "times_used")
+                          left.cast("bigint").alias("uses_left"))
     asked = requests.where((F.col("op") == "coupon") & F.col("code").isNotNull() & (F.col("code") != ""))
-    matched = asked.join(book, F.lower(F.col("code")) == F.col("_code")).select(
-        "seq", F.col("ts").cast("timestamp").alias("ts"), "coupon_id",
-        F.col("expires_at").cast("timestamp").alias("expires_at"), "usage_limit", "times_used",
+    part = F.when(F.col("uses_left").isNull(), F.pmod(F.xxhash64("seq"), F.lit(PARTS))).otherwise(0)
+    timely = F.col("expires_at").isNull() | (F.col("expires_at") > F.col("ts"))
+    matched = asked.join(book, F.lower(F.col("code")) == F.col("_code")).where(timely).select(
+        "coupon_id", part.cast("int").alias("part"), "seq", "uses_left"
     )
-    return matched.groupBy("coupon_id").applyInPandasWithState(
+    return matched.groupBy("coupon_id", "part").applyInPandasWithState(
         _count, COUNT, STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def coupon_totals(spark: SparkSession, output_dir: str, coupons: DataFrame) -> DataFrame:
-    counts = read_batches(spark, output_dir, COUNT)
-    latest = counts.withColumn("_v", F.max("version").over(Window.partitionBy("coupon_id"))).where(
-        F.col("version") == F.col("_v")
-    ).groupBy("coupon_id").agg(F.max("accepted").alias("accepted"))
-    return coupons.select(F.col("id").alias("coupon_id"), "code", "times_used").join(latest, "coupon_id", "left").select(
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """The last count of every state; counts never fall, and neither do the seqs they carry."""
+    return counts.groupBy("coupon_id", "part").agg(F.max("version").alias("version"), F.max("accepted").alias("accepted"))
+
+
+def coupon_totals(counts: DataFrame, coupons: DataFrame) -> DataFrame:
+    accepted = counts.groupBy("coupon_id").agg(F.sum("accepted").alias("accepted"))
+    return coupons.select(F.col("id").alias("coupon_id"), "code", "times_used").join(accepted, "coupon_id", "left").select(
         "coupon_id", "code", F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
         (F.col("times_used") + F.coalesce("accepted", F.lit(0))).cast("int").alias("times_used"),
     )
@@ -76,4 +81,4 @@ def run_coupon_counts(spark: SparkSession, source_dir: str, coupons: DataFrame,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, SCHEMAS["cart_log"], file_glob, max_files_per_trigger)
     run_available(coupon_stream(stream, coupons), output_dir, checkpoint_dir)
-    return coupon_totals(spark, output_dir, coupons)
+    return coupon_totals(current_rows(spark, output_dir, COUNT, latest_counts), coupons)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from shopworks.functions.pricing import money_sum
 from shopworks.sources.schemas import SCHEMAS, WIDE_MONEY
-from shopworks.streaming.common import file_stream, read_batches, run_available
+from shopworks.streaming.common import current_rows, file_stream, run_available
 
 DAY = T.StructType([
     T.StructField("date", T.DateType()),
@@ -30,10 +30,10 @@ def daily_stream(orders: DataFrame, lateness_days: int = 365) -> DataFrame:
     return windowed.select(F.to_date(F.col("window.start")).alias("date"), "order_count", "total_revenue")
 
 
-def current_days(spark: SparkSession, output_dir: str) -> DataFrame:
-    rows = read_batches(spark, output_dir, DAY)
+def latest_days(rows: DataFrame) -> DataFrame:
+    """The last emission of every day."""
     latest = rows.withColumn("_b", F.max("batch").over(Window.partitionBy("date")))
-    return latest.where(F.col("batch") == F.col("_b")).select("date", "order_count", "total_revenue")
+    return latest.where(F.col("batch") == F.col("_b"))
 
 
 def run_daily_sales(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
@@ -41,4 +41,4 @@ def run_daily_sales(spark: SparkSession, source_dir: str, output_dir: str, check
                     max_files_per_trigger: int | None = None) -> DataFrame:
     stream = file_stream(spark, source_dir, SCHEMAS["shop_orders"], file_glob, max_files_per_trigger)
     run_available(daily_stream(stream, lateness_days), output_dir, checkpoint_dir)
-    return current_days(spark, output_dir)
+    return current_rows(spark, output_dir, DAY, latest_days)

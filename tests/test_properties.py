@@ -77,5 +77,5 @@ def test_ranks_and_markers_match_plain_windows(spark):
     cut_next = next_marker_seq(df, ["k"], "seq", F.col("mark"), "nxt", bucket_size=64)
     assert sorted(plain_next.collect()) == sorted(cut_next.select(*plain_next.columns).collect())
     whole = df.withColumn("position", F.row_number().over(Window.orderBy(F.desc("seq"), "k")))
-    pos = ordered_position(df, [F.desc("seq"), F.asc("k")], -F.col("seq"), buckets=8)
+    pos = ordered_position(df, [F.desc("seq"), F.asc("k")])
     assert sorted(whole.collect()) == sorted(pos.select(*whole.columns).collect())

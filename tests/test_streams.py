@@ -45,17 +45,20 @@ def test_cart_stream_restart(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_coupon_stream(spark, sf001):
+def test_coupon_stream_restart(spark, sf001):
     t = StoreTables(spark, sf001)
     work = tempfile.mkdtemp(prefix="coupon-stream-")
-    source = os.path.join(work, "source")
+    staged, source = os.path.join(work, "staged"), os.path.join(work, "source")
+    os.makedirs(staged)
     os.makedirs(source)
-    split(os.path.join(sf001, "cart_log.parquet"), source, 3)
-    got = run_coupon_counts(spark, source, t.coupons, os.path.join(work, "out"), os.path.join(work, "ckpt"),
-                            max_files_per_trigger=1)
+    files = split(os.path.join(sf001, "cart_log.parquet"), staged, 3)
     uses = sequential.replay(sf001)["coupon_uses"]
-    for r in got.collect():
-        assert r.accepted == uses.get(r.coupon_id, 0)
+    for f in files:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+        got = run_coupon_counts(spark, source, t.coupons, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    accepted = {r.coupon_id: r.accepted for r in got.collect()}
+    assert len(accepted) == t.coupons.count() and sum(accepted.values()) > 0
+    assert accepted == {coupon: uses.get(coupon, 0) for coupon in accepted}
 
 
 def test_daily_stream_restart(spark, sf001):
