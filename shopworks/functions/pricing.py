@@ -18,11 +18,6 @@ def has_discount(price: str = "price", discount: str = "discount_price") -> Colu
     return F.coalesce(F.col(discount) < F.col(price), F.lit(False))
 
 
-def half_up(x: Column, scale: int = 0) -> Column:
-    """Round a non-negative decimal half up (Spark's decimal ``round`` is HALF_UP)."""
-    return F.round(x, scale)
-
-
 def discount_pct(price: str = "price", discount: str = "discount_price") -> Column:
     """Whole-number percentage saved, halves rounded up; 0 without a shown discount."""
     p, d = F.col(price), F.col(discount)

@@ -38,8 +38,3 @@ def contains_pattern(c: Column, q: str) -> Column:
 def name_key(c: Column) -> Column:
     """Sort key for names: lower-cased, compared by code point (Spark's binary string order)."""
     return F.lower(c)
-
-
-def capitalize_first(c: Column) -> Column:
-    """Upper-case only the first character."""
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))

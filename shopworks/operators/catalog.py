@@ -64,11 +64,6 @@ def normalize_image_urls(products: DataFrame) -> DataFrame:
     return products.select("id", "image_url", read_url(img).alias("read_url"), write_url(img).alias("write_url"))
 
 
-def backfill_image_urls(products: DataFrame) -> DataFrame:
-    """Products with ``image_url`` rewritten by the read rule; applying it twice changes nothing."""
-    return products.withColumn("image_url", read_url(F.col("image_url")))
-
-
 def featured_products(products: DataFrame, k: int = 4) -> DataFrame:
     top = products.where(F.col("is_featured")).orderBy("id").limit(k)
     return top.select(

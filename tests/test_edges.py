@@ -9,6 +9,7 @@ from shopworks.operators import carts as K
 from shopworks.operators import catalog as C
 from shopworks.operators import coupons as CP
 from shopworks.operators import orders as O
+from shopworks.operators import changes
 from shopworks.operators import quality as Q
 from shopworks.sources.schemas import SCHEMAS
 
@@ -73,8 +74,8 @@ def test_image_rules(spark):
     assert got[3] == ("/IMAGES/products/p3.jpg", "/images/products//IMAGES/products/p3.jpg")
     assert got[4] == ("/images/products/data:image/png;base64,xx", "data:image/png;base64,xx")
     assert got[5] == ("/images/products/", None)
-    once = C.backfill_image_urls(df)
-    assert sorted(once.collect()) == sorted(C.backfill_image_urls(once).collect())
+    once = changes.backfill_image_urls(df).tables["products"]
+    assert sorted(once.collect()) == sorted(changes.backfill_image_urls(once).tables["products"].collect())
 
 
 def test_listing_text(spark):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shopworks.operators import carts, changes, checkout, images, quality
+from shopworks.operators import carts, changes, checkout, images, orders, quality
 from shopworks.sources.schemas import SCHEMAS, STORE_TABLES
 from shopworks.sources.tables import SchemaMismatch, load_shop_tables
 
@@ -104,3 +104,17 @@ def test_loader_is_strict(spark, tmp_path):
     for folder in ("missing", "retyped"):
         with pytest.raises(SchemaMismatch, match="column id"):
             load_shop_tables(spark, f"{tmp_path}/{folder}", f"{tmp_path}/out")
+
+
+def test_order_details(spark):
+    placed = [(1, 1, '{"fullName":"Ann","city":"Hue"}'), (2, 1, "12 Main St"), (3, 9, None)]
+    table = spark.createDataFrame([(i, user, Decimal(20), None, address, None, TS) for i, user, address in placed], SCHEMAS["shop_orders"])
+    accounts = spark.createDataFrame([(1, "user1", "u@x.org", None, None, TS)], SCHEMAS["accounts"])
+    lines = spark.createDataFrame([(8, 1, 1, 2, Decimal("4.50"), TS), (7, 1, 1, 1, Decimal(5), TS), (9, 3, 6, 1, Decimal(1), TS)], SCHEMAS["order_lines"])
+    catalog = products(spark, (1, "Tee", "9", None, 1))
+    found = {r.order_id: r for r in orders.order_details(table, accounts, lines, catalog).collect()}
+    assert [tuple(x) for x in found[1]["items"]] == [(7, 1, "Tee", 1, Decimal(5), Decimal(5)), (8, 1, "Tee", 2, Decimal("4.50"), Decimal(9))]
+    assert (found[1].username, found[1].shipping.fullName, found[1].shipping.city, found[1].shipping.address) == ("user1", "Ann", "Hue", "")
+    assert found[2]["items"] == [] and found[2].shipping.address == "12 Main St"
+    assert found[3].username is None and [x.name for x in found[3]["items"]] == [None]
+    assert {r.order_id for r in orders.order_details(table, accounts, lines, catalog, owner_id=1).collect()} == {1, 2}
