@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -40,32 +41,103 @@ ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog men
 NAMES = (
     "ad|ads|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|login|"
     "masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|promotion|related|replies|respond|"
-    "share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|teaser|toolbar|topbar|widget"
+    "share|sharing|sidebar|signup|skip|social|sponsor|sponsored|subscribe|teaser|toolbar|topbar"
 )
-MARKED = re.compile(rf"(?:(?:[a-z]+[-_]+)?(?:{NAMES})|(?:{NAMES})(?:[-_]+\w+)+|(?:site|page|top|main)[-_]?header|header)")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+
+#: Classes such as has-sidebar describe a layout, and page builders call every part of a page a widget of theirs.
+MARKED = re.compile(
+    rf"(?!(?:has|no|with|without)[-_])(?:(?:[a-z]+[-_]+)?(?:{NAMES})|(?:{NAMES}|widget)(?:[-_]+\w+)+|widget|(?:site|page|top|main)[-_]?header|header)"
+)
+COMMENTS = re.compile(r"(?:[a-z]+[-_]+)?(?:comments?|disqus|replies|respond)(?:[-_]+\w+)*")
+
+#: An attribute's name, and its value in double, single or no quotes.
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 #: Lines of the sliding window, and the characters in a window at which the text of an unmarked page surges.
 WINDOW = 3
 SURGE = 80
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE or name == "header" and not in_article:
+@dataclass(slots=True)
+class Element:
+    """An element with what it holds: characters outside links, and the article and main elements below it."""
+
+    name: str
+    attributes: str
+    text: int
+    articles: int
+
+
+def _parse(html: str) -> tuple[list[tuple[str, str, int, Element | None]], int]:
+    """A page as steps, and its characters outside links.
+
+    A step is the text before a tag, the tag's name, the number of open elements that the tag ends, and the
+    element that it opens, if any.
+    """
+    steps: list[tuple[str, str, int, Element | None]] = []
+    stack: list[Element] = []
+    seen = articles = links = at = 0
+
+    def close(n: int) -> None:
+        nonlocal links
+        for _ in range(n):
+            element = stack.pop()
+            element.text, element.articles = seen - element.text, articles - element.articles
+            links -= element.name == "a"
+
+    size = len(html)
+    while at < size:
+        tag = TAG.search(html, at)
+        text = html[at : tag.start() if tag else size]
+        if text and not links:
+            seen += len(text.strip())
+        at, name = (tag.end(), (tag[2] or "").lower()) if tag else (size, "")
+        ended, opened = 0, None
+        if name in RAW and not tag[1]:
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            at, name = end.end() if end else size, ""
+        elif name and tag[1]:
+            ended = next((i for i, x in enumerate(reversed(stack), 1) if x.name == name), 0)
+            close(ended)
+        elif name and name not in VOID and not tag[3].endswith("/"):
+            while stack and name in CLOSED_BY.get(stack[-1].name, ()):
+                close(1)
+                ended += 1
+            articles += name in ("article", "main")
+            opened = Element(name, tag[3], seen, articles)
+            stack.append(opened)
+            links += name == "a"
+        steps.append((text, name, ended, opened))
+    close(len(stack))
+    return steps, seen
+
+
+def _is_aside(element: Element, around: set[str], page_text: int) -> bool:
+    """Whether an element is no part of the main text; ``around`` names the article and main elements it is in.
+
+    Forms and class names often wrap a whole page. They don't count if the element holds an article, other than
+    the comments in one, or most of the page's text.
+    """
+    name = element.name
+    if name in ASIDE and name != "form" or name == "header" and not around:
         return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    for key, *values in ATTRIBUTE.findall(attributes):
-        value, key = "".join(values).lower(), key.lower()
-        if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ROLES:
-            return True
-        if key in ("class", "id"):
-            words = value.split()
-            if name == "article":
-                words = [w for w in words if w.startswith("comment")]
-            if any(map(MARKED.fullmatch, words)):
+    marked, comments = name == "form", False
+    if element.attributes and name not in ("html", "body", "main"):
+        for key, *values in ATTRIBUTE.findall(element.attributes):
+            value, key = "".join(values).lower(), key.lower()
+            if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ROLES:
                 return True
-    return False
+            if key in ("class", "id"):
+                words = value.split()
+                if name == "article":
+                    words = [w for w in words if w.startswith("comment")]
+                marked = marked or any(map(MARKED.fullmatch, words))
+                comments = comments or any(map(COMMENTS.fullmatch, words))
+    if not marked:
+        return False
+    if "article" in around:
+        return comments or 2 * element.text <= page_text
+    return not element.articles and 2 * element.text <= page_text
 
 
 def lines_of(html: str) -> Iterator[tuple[str, int, bool]]:
@@ -76,7 +148,7 @@ def lines_of(html: str) -> Iterator[tuple[str, int, bool]]:
     """
     stack: list[tuple[str, bool, bool, bool]] = []  # name, and whether it is an aside, an article or a link
     buffer: list[str] = []
-    linked = at = 0
+    linked = 0
     aside = article = link = False
 
     def line() -> tuple[str, int, bool]:
@@ -87,41 +159,28 @@ def lines_of(html: str) -> Iterator[tuple[str, int, bool]]:
         linked = 0
         return out
 
-    size = len(html)
-    while at < size:
-        tag = TAG.search(html, at)
-        text = html[at : tag.start() if tag else size]
+    steps, page_text = _parse(html)
+    for text, name, ended, opened in steps:
         if text and not aside:
             buffer.append(text)
             if link:
                 linked += len(text)
-        if not tag:
-            break
-        at, name = tag.end(), (tag[2] or "").lower()
-        if not name:
-            continue
-        if name in RAW and not tag[1]:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else size
-            continue
         if name in BLOCKS and buffer:
             yield line()
         elif name in ("br", "td", "th"):
             buffer.append(" ")
-        if tag[1]:
-            if any(x[0] == name for x in stack):
-                while stack.pop()[0] != name:
-                    pass
-        elif name not in VOID and not tag[3].endswith("/"):
-            while stack and name in CLOSED_BY.get(stack[-1][0], ()):
-                stack.pop()
-            own = not aside and _is_aside(name, tag[3], article)
+        if ended:
+            del stack[-ended:]
+        if opened:
+            around = {x[0] for x in stack if x[2]}
+            own = not any(x[1] for x in stack) and _is_aside(opened, around, page_text)
             if own:
                 if buffer:
                     yield line()
                 yield "", 0, article
             stack.append((name, own, name in ("article", "main") and not own, name == "a"))
-        aside, article, link = (any(x[i] for x in stack) for i in (1, 2, 3))
+        if ended or opened:
+            aside, article, link = (any(x[i] for x in stack) for i in (1, 2, 3))
     if buffer:
         yield line()
 
