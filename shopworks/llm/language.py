@@ -54,13 +54,15 @@ class TextModel:
 
 
 def train_text_model(docs: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = 4000, seed: int = 3) -> TextModel:
-    """Trigram frequencies of the languages in ``label``, from a random sample of about ``sample_rows`` rows.
+    """Trigram frequencies of the languages in ``label``, from a random sample of about ``sample_rows`` rows of each.
 
-    The sample bounds the work; rows without text or label are left out. Raises ``ValueError`` if no row is
-    left. Each language's counts, one row of a fixed size, are all that reaches the driver.
+    The sample bounds the work. A language with fewer rows is used whole, so that the model knows every language
+    of the table, whatever the table's size. Rows without text or label are left out. Raises ``ValueError`` if no
+    row is left. Each language's number of rows and its counts, which have a fixed size, are all that reaches the
+    driver.
     """
     known = docs.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    share = min(1.0, sample_rows / max(1, docs.count()))
+    shares = {r["label"]: min(1.0, sample_rows / r["count"]) for r in known.groupBy("label").count().toLocalIterator()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -71,7 +73,7 @@ def train_text_model(docs: DataFrame, text: str = "text", label: str = "lang", s
                     own += np.bincount(grams, minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array([x.tobytes() for x in counts.values()], pa.binary())], ["label", "counts"])
 
-    sample = known.sample(share, seed=seed).coalesce(4) if share < 1 else known
+    sample = known.sampleBy("label", shares, seed).coalesce(4) if min(shares.values(), default=1) < 1 else known
     totals: dict[str, np.ndarray] = {}
     for lang, counts in sample.mapInArrow(count, "label string, counts binary").toLocalIterator():
         totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
