@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from shopworks.llm.tables import stored
 
-#: Runs of characters that keys, tokens and passwords are made of.
-CANDIDATE = r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{16,}={0,2}"
+#: Long runs of characters that keys and tokens are made of.
+RUN = r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{16,}={0,2}"
+
+CANDIDATE = RUN
 
 #: Characters of the text before and after a candidate that its neighbouring words are taken from.
 CONTEXT = 40
+AROUND = rf"(?={CANDIDATE})(?<=(\A[\s\S]{{0,{CONTEXT - 1}}}|[\s\S]{{{CONTEXT}}})){CANDIDATE}(?=([\s\S]{{0,{CONTEXT}}}))"
 
 #: Common parts of words, which random strings seldom hold.
 DICTIONARY = (
@@ -38,24 +41,29 @@ FEATURES: dict[str, str] = {
     "assigned": r"""cast(before rlike '[:=]\\s*["\']?$' as int)""",
     "named": r"""cast(lower(before) rlike '(token|secret|passw|pwd|credential|auth|bearer|api|key)\\w*["\']?\\s*[:=]?\\s*["\']?$' as int)""",
     "other_name": r"""cast(lower(before) rlike '(sha\\d*|md5|commit|digest|checksum|integrity|hash|uuid|guid|id|version|rev|order|card|phone)\\w*["\']?\\s*[:=]?\\s*["\']?$' as int)""",
+    "symbols": "regexp_count(value, '[^A-Za-z0-9_+/=. -]')",
+    "code": r"""cast(value rlike '[(\\[{<$%]|[*]{3}|^(?i:none|null|nil|true|false|undefined|string|str|required|optional|changeme|x+)$' as int)""",
+    "login": r"""cast(after like '@%' and before rlike '[\\w.%+-]:$' and not lower(before) rlike '(mail|mailto|contact|from|to|cc):$' as int)""",
 }
 
 
 def candidates(text: Column) -> Column:
     """All runs that match ``CANDIDATE``, in order: ``value``, ``before`` and ``after``, as an array of structs."""
-    between, found = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    return F.transform(found, lambda value, i: F.struct(
-        i.alias("n"), value.alias("value"), F.right(F.get(between, i), F.lit(CONTEXT)).alias("before"),
-        F.left(F.get(between, i + 1), F.lit(CONTEXT)).alias("after"), F.length(F.get(between, i)).alias("gap"),
-    ))
+    between = F.split(text, CANDIDATE, -1)
+    found, before, after = (F.regexp_extract_all(text, F.lit(AROUND), F.lit(i)) for i in range(3))
+    # Zipped first, since a function's body would search the text again for each element.
+    parts = F.arrays_zip(found.alias("value"), before.alias("before"), after.alias("after"), between.alias("gap"))
+    placed = F.transform(parts, lambda p, i: F.struct(i.alias("n"), p["value"].alias("value"), p["before"].alias("before"), p["after"].alias("after"), F.length(p["gap"]).alias("gap")))
+    return F.filter(placed, lambda p: p["value"].isNotNull())  # the last gap has no candidate after it
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Labelled findings made up for training: ``value``, ``before`` and ``is_secret``.
+def example_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
+    """Labelled findings made up for training: ``value``, ``before``, ``after`` and ``is_secret``.
 
     Random strings in the forms of common credentials, given to names such as ``token`` or ``api_key``, are
-    secrets. Checksums, identifiers, card-like numbers, paths, addresses, placeholders and plain words aren't,
-    whatever their names.
+    secrets, and so are keys without a name, short passwords after such names and those in addresses. Checksums,
+    identifiers, card-like numbers, paths, mail addresses, placeholders, code and plain words aren't, whatever
+    their names.
     """
     pick = lambda salt, *values: F.element_at(F.array(*[F.lit(v) if isinstance(v, str) else v for v in values]), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
     hexed = F.sha2(F.concat(F.lit("made up "), F.col("id")), 256)
@@ -63,7 +71,8 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     digits = F.translate(hexed, "abcdef", "123456")
     part = lambda salt: pick(salt, "example", "content", "user", "default", "image", "page", "your", "server", "value", "order", "index", "main")
     words = lambda mark: F.concat_ws(mark, part("a"), part("b"), part("c"), part("d"))
-    key = pick("k", "token", "api_key", "secret", "password", "auth_token", "client_secret", "TOKEN", "access_key")
+    key = pick("k", "token", "api_key", "secret", "password", "auth_token", "client_secret", "TOKEN", "access_key",
+               "AWS_SECRET_ACCESS_KEY", "PRODUCTION_DATABASE_PASSWORD", "github_personal_access_token")
     other = pick("o", "commit", "sha256", "md5", "checksum", "id", "uuid", "version", "digest")
     sign = pick("s", ' = "', "=", ": ", '": "', " = '", ":")
     prose = pick("p", "see ", "the ", ". ", "and then ", "from ", ", ")
@@ -73,13 +82,24 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     uuid = F.regexp_replace(F.left(hexed, F.lit(32)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     plain = pick("w", words("-"), words("_"), words("."), words(""), F.concat(words("/"), F.lit(".html")), F.left(digits, F.lit(16)),
                  F.repeat(F.lit("x"), F.lit(24)), F.repeat(F.lit("-"), F.lit(30)), F.concat(F.lit("mail"), F.left(digits, F.lit(1)), F.lit(".example.com")))
-    rows_ = spark.range(0, rows, 1, 8)
-    kind = F.pmod(F.col("id"), F.lit(6))
-    return rows_.select(
-        F.when(kind < 3, secret).when(kind == 3, pick("h", uuid, F.left(hexed, F.lit(40)), hexed, F.left(digits, F.lit(16)))).otherwise(plain).alias("value"),
-        F.when(kind < 3, F.concat(prose, key, sign)).when(kind == 3, F.concat(prose, other, sign)).when(kind == 4, F.concat(prose, key, sign)).otherwise(prose).alias("before"),
-        (kind < 3).cast("double").alias("is_secret"),
-    )
+    bare = pick("b", coded, F.left(coded, F.lit(32)), F.concat(F.lit("sk_live_"), F.left(coded, F.lit(24))),
+                F.concat(F.lit("AKIA"), F.upper(F.left(hexed, F.lit(16)))))
+    number = lambda n: F.left(digits, F.lit(n))
+    word = pick("pw", "hunter", "dragon", "Sunny", "monkey", "Winter", "letme", "qwerty", "Tiger")
+    password = pick("q", F.concat(word, number(1), F.lit("!")), F.concat(word, number(3)), F.concat(word, F.lit("#"), number(2)), F.left(coded, F.lit(8)),
+                    F.left(coded, F.lit(12)), F.concat(F.left(coded, F.lit(5)), F.lit("$"), F.substring(coded, 9, 5)), F.concat(F.lit("p@"), word, number(2)))
+    code = pick("c", "None", "null", "true", "string", "required", "the", "is", "a", "your", "get_password()", "os.environ[", "${PASSWORD}", "<password>",
+                "********", "%s", "{token}", "xxxx", "changeme", "self.token", "user.password", "not", "this", "next", part("e"))
+    login = F.concat(pick("l", "postgres://", "see https://", "mysql://", "amqp://", "login "), part("f"), F.lit(":"))
+    named, other_named = F.concat(prose, key, sign), F.concat(prose, other, sign)
+    contact = F.concat(prose, pick("m", "mailto:", "email:", "contact:"))
+    kinds = [
+        *[(secret, named, "", 1.0)] * 3, (bare, prose, " ", 1.0), (password, named, "", 1.0), (password, login, "@db.example.com", 1.0),
+        (pick("h", uuid, F.left(hexed, F.lit(40)), hexed, number(16)), other_named, "", 0.0), (plain, named, "", 0.0), (plain, prose, " ", 0.0),
+        (code, named, " ", 0.0), (F.concat(part("g"), F.lit("."), part("i")), contact, "@example.com", 0.0),
+    ]
+    made = F.array(*[F.struct(v.alias("value"), b.alias("before"), F.lit(a).alias("after"), F.lit(y).alias("is_secret")) for v, b, a, y in kinds])
+    return spark.range(0, rows, 1, 8).select(F.get(made, F.pmod("id", F.lit(len(kinds))).cast("int")).alias("x")).select("x.*")
 
 
 def _measured(findings: DataFrame) -> DataFrame:
@@ -87,7 +107,7 @@ def _measured(findings: DataFrame) -> DataFrame:
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 8, seed: int = 1) -> PipelineModel:
-    """A forest fitted to labelled findings (``value``, ``before``, ``is_secret`` 0.0 or 1.0)."""
+    """A forest fitted to labelled findings (``value``, ``before``, ``after``, ``is_secret`` 0.0 or 1.0)."""
     forest = RandomForestClassifier(labelCol="is_secret", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=[f"f_{x}" for x in FEATURES], outputCol="features"), forest]).fit(_measured(findings))
 
@@ -111,11 +131,18 @@ def find_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", tex
 
 
 def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """The rows of ``docs`` with every secret found in them replaced by ``mark``; all other text stays."""
-    per_text = secrets.groupBy(F.col(key).alias("in_key"), F.col("text_hash").alias("in_text")).agg(F.collect_set("value").alias("values"))
+    """The rows of ``docs`` with every secret found in them replaced by ``mark``; all other text stays.
+
+    Further places of a long secret are replaced too. A short one may be a common word, and goes only where it was found.
+    """
+    place = F.struct("start", "length", "value")
+    per_text = secrets.groupBy(F.col(key).alias("in_key"), F.col("text_hash").alias("in_text")).agg(F.collect_set(place).alias("places"))
     per_text = stored(per_text, "secrets")
+    # From the last place to the first, so that the places before stay right.
+    last_first = F.reverse(F.array_sort("places"))
+    clean = F.aggregate(last_first, F.col(text), lambda t, p: F.overlay(t, F.lit(mark), (p["start"] + 1).cast("int"), p["length"]))
     # Longer values first, in case one is part of another.
-    ordered = F.array_sort("values", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col(text), lambda t, v: F.replace(t, v, F.lit(mark)))
+    values = F.array_distinct(F.transform(F.filter("places", lambda p: p["length"] >= 16), lambda p: p["value"]))
+    clean = F.aggregate(F.array_sort(values, lambda a, b: F.length(b) - F.length(a)), clean, lambda t, v: F.replace(t, v, F.lit(mark)))
     same = F.col(key).eqNullSafe(F.col("in_key")) & (F.xxhash64(text) == F.col("in_text"))
-    return docs.join(per_text, same, "left").withColumn(text, F.when(F.col("values").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
+    return docs.join(per_text, same, "left").withColumn(text, F.when(F.col("places").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
