@@ -14,7 +14,20 @@ from shopworks.llm.tables import stored
 #: Long runs of characters that keys and tokens are made of.
 RUN = r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{16,}={0,2}"
 
-CANDIDATE = RUN
+#: The place after a name such as db_password and its sign.
+NAMED = r"""(?<=(?i:passw|passphrase|pass|pwd|secret|token|credential|api.?key|access.?key)[\w-]{0,30}["']?\]?\s{0,4}[:=]{1,2}>?\s{0,4}%s)"""
+
+#: Values of any length after such a name: in quotes, or up to white space, the next setting or closing marks.
+VALUE = "|".join((
+    NAMED % '"' + r'[^"\r\n]++(?=")', NAMED % "'" + r"[^'\r\n]++(?=')",
+    NAMED % "" + r"""(?:(?![&;,][\w ]{1,30}=|[.,;:)\]}]+(?:\s|\z))[^\s"'])++""",
+))
+
+#: The password in an address such as user:password@host.
+LOGIN = r"""(?<=[\w.%+-]:)[^\s/"'<>]{1,200}(?=@[\w(\[])"""
+
+#: The first parts are quick tests that most places fail.
+CANDIDATE = rf"""(?:(?<=[:=>\s"'])(?<=[:=>][\s"']{{0,5}})(?:{LOGIN}|{VALUE})|{RUN})"""
 
 #: Characters of the text before and after a candidate that its neighbouring words are taken from.
 CONTEXT = 40
