@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -191,7 +192,8 @@ def main_text(html: str | None) -> str:
     The text lengths of the lines are summed over sliding windows. The main text begins where the sums
     surge and ends where they dive. If the page marks an article, only the lines in it have a length and any
     text is a surge, so that short paragraphs stay; on other pages a surge needs ``SURGE`` characters
-    outside links, or half the largest sum if that is less, and all lines of the surging windows are kept.
+    outside links, or half the largest sum if that is less, and all lines of the surging windows are kept. So
+    are the lines between two surges, such as verse or lists, but for ``WINDOW`` or more in a row that are mostly links.
     """
     lines = list(lines_of(html or ""))
     if not lines:
@@ -205,6 +207,13 @@ def main_text(html: str | None) -> str:
     for end in np.flatnonzero(surges).tolist():  # from the first to the last line of the window that has a length
         first, last = np.searchsorted(filled, (end - WINDOW + 1, end + 1))
         covered[filled[first] : filled[last - 1] + 1] = True
+    if not marked and covered.any():
+        start, stop = np.flatnonzero(covered)[[0, -1]].tolist()
+        between = [i for i in range(start, stop + 1) if lines[i][0]]
+        for links, run in groupby(between, lambda i: 2 * lines[i][1] < len(lines[i][0])):
+            run = list(run)
+            if not links or len(run) < WINDOW:
+                covered[run] = True
     return "\n".join(text for (text, _, inside), keep in zip(lines, covered) if keep and text and (inside or not marked))
 
 
