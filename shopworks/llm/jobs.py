@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopworks.llm import credentials, html_text, language, mixing, nearest, packing, quality, sharding, simhash
+from shopworks.llm import alignment, credentials, html_text, language, mixing, nearest, packing, pieces, quality, sharding, simhash
 from shopworks.llm.tables import table
 
 SHARDS = 8
@@ -103,6 +103,29 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def default_pieces() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document with an end id, decode the ids again, and report digests of both."""
+    path = vocabulary or default_pieces()
+    ids = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
+    both = pieces.decode(ids, path)
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer: str | None = None, vocabulary: str | None = None) -> DataFrame:
+    """Align the tokens of two vocabularies in every document, and rate their links by the counts of all documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.group_digests(alignment.align(docs, tokenizer or default_tokenizer(), vocabulary or default_pieces()))
+    scored = alignment.score_links(aligned)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every web page."""
     return html_text.extract(table(spark, folder, "pages").select("page_id", "url", "html"))

@@ -13,6 +13,12 @@ import numpy as np
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def merge_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file and their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
 @cache
 def encoder(path: str, dtype: str = "<u4") -> Callable[[str], bytes]:
     """A function from a text to its ids, as integers of the numpy type ``dtype``; made once in each process.
@@ -24,9 +30,7 @@ def encoder(path: str, dtype: str = "<u4") -> Callable[[str], bytes]:
     if path.endswith(".tiktoken"):
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        model = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        model = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=merge_ranks(path), special_tokens={})
         return lambda text: np.array(model.encode_ordinary(text), dtype).tobytes()
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
