@@ -23,6 +23,9 @@ for _name in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
     ALIGNMENT.add(_name, ArrayType(IntegerType()))
 ALIGNMENT.add("links", ArrayType(StructType().add("a", "integer").add("b", "integer").add("n", "integer")))
 
+#: What stands in for the ids and sizes in a summary.
+SUMMARY = StructType().add("n_a", "long").add("n_b", "long").add("n_groups", "long").add("groups_sha256", "string")
+
 
 @cache
 def token_bytes(tokenizer: str, vocabulary: str) -> tuple[pa.Array, pa.Array]:
@@ -88,60 +91,55 @@ def align_texts(texts: list[str | None], tokenizer: str, vocabulary: str) -> lis
     ]
 
 
-def align(docs: DataFrame, tokenizer: str, vocabulary: str, text: str = "text") -> DataFrame:
+def align(docs: DataFrame, tokenizer: str, vocabulary: str, text: str = "text", digests: bool = False) -> DataFrame:
     """Encode every text with two vocabularies and group the tokens between the byte offsets where both have an end.
 
     ``tokenizer`` is a ``.tiktoken`` file, ``vocabulary`` a SentencePiece model; workers must be able to read both.
     The text is encoded with the space before it that the second adds itself. Replaces ``text`` by the columns of
     ``ALIGNMENT``; other columns are kept, except those of the same names. ``links`` counts for each pair of ids how
-    often two such tokens share bytes in the document.
+    often two such tokens share bytes in the document. With ``digests``, the columns of ``SUMMARY`` stand in for the ids
+    and sizes, which then never leave the task.
 
-    All five lists are empty for a null or empty text, and where the tokens of a vocabulary don't spell the text, as
-    with a text that holds the mark that the second puts for spaces.
+    All lists are empty for a null or empty text, and where the tokens of a vocabulary don't spell the text, as with a
+    text that holds the mark that the second puts for spaces.
     """
-    kept = [c for c in docs.columns if c not in ALIGNMENT.names and c != text]
-    schema = StructType([*(docs.schema[c] for c in kept), *ALIGNMENT.fields])
+    added = [*SUMMARY.fields, ALIGNMENT["links"]] if digests else ALIGNMENT.fields
+    kept = [c for c in docs.columns if c not in {text, *(f.name for f in added)}]
+    schema = StructType([*(docs.schema[c] for c in kept), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 1 << 21):
             found = align_texts(batch.column(text).to_pylist(), tokenizer, vocabulary)
+            if digests:
+                found = [*summaries(*found[:4]), found[4]]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *found], schema.names)
 
     return docs.select(*kept, text).mapInArrow(run, schema)
 
 
-def group_digests(aligned: DataFrame, digest: str = "groups_sha256") -> DataFrame:
-    """Replace the ids and sizes of aligned documents by counts and a SHA-256 digest of their groups.
+def summaries(*lists: pa.ListArray) -> list[pa.Array]:
+    """The columns of ``SUMMARY``: counts, and a SHA-256 digest of the groups written as ``1,2|3;4|5,6``.
 
-    The digest is that of the groups written as ``1,2|3;4|5,6``: ids of both sides, in order. It is '' without groups.
+    That is the ids of both sides, in order. The digest is '' without groups.
     """
-    lists = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
-    kept = [c for c in aligned.columns if c not in (*lists, "n_a", "n_b", "n_groups", digest)]
-    schema = StructType([aligned.schema[c] for c in kept]).add("n_a", "long").add("n_b", "long").add("n_groups", "long").add(digest, "string")
-
-    def written(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
-        """All groups in a row, each with a ';' behind it."""
-        limit = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
-        names = numbers(1 << limit.bit_length())
-        a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-        a_marks, b_marks = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
-        a_marks[a_last], b_marks[b_last] = 1, 2
-        order = np.empty(len(a_ids) + len(b_ids), np.int64)
-        order[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_ids * 3 + a_marks
-        order[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_ids * 3 + b_marks
-        return pc.take(names, pa.array(order)).buffers()[2].to_pybytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c) for c in lists]
-            found = []
-            for row in range(len(batch)):
-                values = [c[row].values.to_numpy().astype(np.int64) for c in columns]
-                found.append(hashlib.sha256(written(*values)[:-1]).hexdigest() if len(values[2]) else "")
-            counts = [pc.cast(pc.list_value_length(c), pa.int64()) for c in columns[:3]]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *counts, pa.array(found, pa.string())], schema.names)
-
-    return aligned.mapInArrow(run, schema)
+    counts = [pc.cast(pc.list_value_length(x), pa.int64()) for x in lists[:3]]
+    found = []
+    for row in range(len(lists[0])):
+        a_ids, b_ids, a_sizes, b_sizes = (x[row].values.to_numpy().astype(np.int64) for x in lists)
+        found.append(hashlib.sha256(written(a_ids, b_ids, a_sizes, b_sizes)[:-1]).hexdigest() if len(a_sizes) else "")
+    return [*counts, pa.array(found, pa.string())]
+
+
+def written(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+    """All groups in a row, each with a ';' behind it."""
+    names = numbers(1 << int(max(a_ids.max(), b_ids.max())).bit_length())
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_marks, b_marks = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+    a_marks[a_ends - 1], b_marks[b_ends - 1] = 1, 2
+    order = np.empty(len(a_ids) + len(b_ids), np.int64)
+    order[np.arange(len(a_ids)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_ids * 3 + a_marks
+    order[np.arange(len(b_ids)) + np.repeat(a_ends, b_sizes)] = b_ids * 3 + b_marks
+    return pc.take(names, pa.array(order)).buffers()[2].to_pybytes()
 
 
 @cache

@@ -121,7 +121,7 @@ def encode_pieces(spark: SparkSession, folder: str, vocabulary: str | None = Non
 def align_tokenizers(spark: SparkSession, folder: str, tokenizer: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """Align the tokens of two vocabularies in every document, and rate their links by the counts of all documents."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    aligned = alignment.group_digests(alignment.align(docs, tokenizer or default_tokenizer(), vocabulary or default_pieces()))
+    aligned = alignment.align(docs, tokenizer or default_tokenizer(), vocabulary or default_pieces(), digests=True)
     scored = alignment.score_links(aligned)
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-SPACE = "▁"
+#: What vocabularies write for a space. Here it is a space, in texts too, as it means the same to them.
+MARK = "▁"
 
 #: Ways to cut a text into parts, finest first. One is safe for a vocabulary if it cuts none of its pieces.
 LETTER = "A-Za-zÀ-ɏ"
-PARTS = (rf"{SPACE}*(?:[^{LETTER}{SPACE}]*[{LETTER}]+|[^{LETTER}{SPACE}]+)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+")
+PARTS = (rf" *(?:[^{LETTER} ]*[{LETTER}]+|[^{LETTER} ]+)| +", r" *[^ ]+| +", r"(?s).+")
 
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -31,12 +32,12 @@ class PieceModel:
     characters, they become ``older``, and only those that come up again are kept.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 22):
+    def __init__(self, path: str, remembered: int = 1 << 21):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
         ids = range(self.library.get_piece_size())
-        names = [self.library.id_to_piece(i) for i in ids]
+        names = [self.library.id_to_piece(i).replace(MARK, " ") for i in ids]
         self.end_id = self.library.eos_id()
         self.silent = {i for i in ids if self.library.is_control(i)}
         bytes_of = {int(names[i][3:5], 16): i for i in ids if self.library.is_byte(i)}
@@ -44,21 +45,46 @@ class PieceModel:
         self.ids = {names[i]: i for i in plain}
         self.ranks = {names[i]: -self.library.get_score(i) for i in plain}
         self.byte_ids = [bytes_of[b] for b in range(256)]
-        self.surfaces = [b"" if i in self.silent else " ⁇ ".encode() if self.library.is_unknown(i) else names[i].replace(SPACE, " ").encode() for i in ids]
+        self.surfaces = [b"" if i in self.silent else " ⁇ ".encode() if self.library.is_unknown(i) else names[i].encode() for i in ids]
         for b, i in bytes_of.items():
             self.surfaces[i] = bytes([b])
-        self.spaced = {i for i in plain if names[i][0] == SPACE}
+        self.spaced = {i for i in plain if names[i][0] == " "}
         self.parts = next(p for p in map(re.compile, PARTS) if all(len(p.findall(name)) == 1 for name in self.ids))
         self.remembered, self.held = remembered, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def merge(self, part: str) -> list[int]:
-        """The ids of a text in which spaces are already marked.
+        """The ids of a part of a text.
 
         All adjacent pairs of symbols that form a piece wait in an agenda, the highest score first and then the
-        leftmost. Merging a pair puts its new neighbours on the agenda; a pair whose symbols have changed is stale.
+        leftmost. Merging a pair puts its new neighbours on the agenda.
         """
+        found = []
+        for symbol in self.merge_short(part) if len(part) <= 40 else self.merge_long(part):
+            known = self.ids.get(symbol)
+            if known is None:
+                found += [self.byte_ids[b] for b in symbol.encode()]
+            else:
+                found.append(known)
+        return found
+
+    def merge_short(self, part: str) -> list[str]:
+        """The pieces of a few letters. Scanning so short an agenda takes less time than keeping it as a heap."""
+        symbols, rank, never = list(part), self.ranks.get, float("inf")
+        agenda = [rank(pair, never) for pair in map(str.__add__, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < never:
+            i = agenda.index(best)
+            pair = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + pair, never)
+            if i < len(agenda):
+                agenda[i] = rank(pair + symbols[i + 1], never)
+        return symbols
+
+    def merge_long(self, part: str) -> Iterator[str]:
+        """The pieces of any text. A pair whose symbols have changed since it came on the agenda is stale."""
         symbols, ranks, size = list(part), self.ranks, len(part)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in ranks]
@@ -76,11 +102,7 @@ class PieceModel:
                     heapq.heappush(agenda, (ranks[wider], i, wider))
             if (h := before[i]) >= 0 and (wider := symbols[h] + pair) in ranks:
                 heapq.heappush(agenda, (ranks[wider], h, wider))
-        found = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            found += [self.byte_ids[b] for b in symbol.encode()] if known is None else [known]
-        return found
+        return filter(None, symbols)
 
     def learn(self, parts: Iterable[str]) -> None:
         """Merge and remember new parts, and compare them with the library.
@@ -94,9 +116,9 @@ class PieceModel:
         new = [part for part in parts if part not in self.known]
         own = [self.merge(part) for part in new]
         start = self.library.encode("\n")
-        alone = [len(part) > 1 and part[0] == SPACE for part in new]
+        alone = [len(part) > 1 and part[0] == " " for part in new]
         checked = [part[1:] if whole else "\n" + part for part, whole in zip(new, alone)]
-        for part, ids, whole, theirs in zip(new, own, alone, self.library.encode([x.replace(SPACE, " ") for x in checked], num_threads=1)):
+        for part, ids, whole, theirs in zip(new, own, alone, self.library.encode(checked, num_threads=1)):
             if theirs != (ids if whole else start + ids):
                 raise ValueError(f"the vocabulary doesn't merge {part[:80]!r} by scores alone")
             self.known[part] = array("i", ids).tobytes()
@@ -106,7 +128,7 @@ class PieceModel:
         last = np.array([self.end_id] * end, np.int32).tobytes()
         if self.held > self.remembered:
             self.held, self.known, self.older = 0, {}, self.known
-        cut = [self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        cut = [self.parts.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
         self.learn(set().union(*cut).difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) + last for parts in cut]
 

@@ -41,6 +41,8 @@ def folder(spark, tmp_path_factory):
 
 def test_ids_and_texts_equal_the_library(vocabulary, library):
     model = pieces.PieceModel(vocabulary, remembered=100)
+    for text in filter(None, TEXTS):
+        assert model.merge_short(text) == list(model.merge_long(text))
     for text in TEXTS:
         expected = library.encode(text or "", add_eos=True)
         assert pieces.id_lists(model.encode([text], end=True)).to_pylist() == [expected]
@@ -108,7 +110,7 @@ def test_alignment_equals_the_plain_version(spark, folder, library, frequent):
     highest = defaultdict(int)
     for (_, b), n in counts.items():
         highest[b] = max(highest[b], n)
-    aligned = alignment.group_digests(alignment.align(docs.withColumn("copy", docs.text), jobs.default_tokenizer(), jobs.default_pieces()))
+    aligned = alignment.align(docs.withColumn("copy", docs.text), jobs.default_tokenizer(), jobs.default_pieces(), digests=True)
     rows = alignment.score_links(aligned, frequent).collect()
     assert len(rows) == len(texts)
     for r in rows:
