@@ -1,9 +1,11 @@
 """Every account's stored cart, kept current while the cart request log arrives as a stream.
 
-State per account is its cart (product ids and quantities) and the last applied ``seq``; a request at
-or below that seq is a redelivery and is dropped. After each micro-batch the touched accounts emit a
-full snapshot of their cart tagged with that last seq (a marker row stands for an empty cart), so the
-current carts are the latest snapshot per account.
+The log's files may arrive in any order, and requests may be delivered again at any time. The state of an account
+therefore holds the requests since its last reset that can still decide what the cart holds. A late request takes its
+place among them by ``seq``; one from before the reset has no effect, and neither has one that is already there.
+
+After each micro-batch the touched accounts emit a full snapshot of their cart, numbered per account (a marker row
+stands for an empty cart), so the current carts are the latest snapshot per account.
 """
 
 from __future__ import annotations
@@ -29,35 +31,60 @@ SNAPSHOT = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("quantity", T.IntegerType()),
 ])
+REQUEST = ["seq", "op", "product_id", "quantity"]
 STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("last_reset", T.LongType()),
+    T.StructField("seqs", T.ArrayType(T.LongType())),
+    T.StructField("ops", T.ArrayType(T.StringType())),
     T.StructField("products", T.ArrayType(T.LongType())),
     T.StructField("quantities", T.ArrayType(T.IntegerType())),
 ])
 
 
+def _deciding(requests: list[tuple]) -> list[tuple]:
+    """Those of one product's requests, in ``seq`` order, that decide its line whatever else may arrive.
+
+    These are the last deletion, the last quantity set after it with the last add between the two, and all later adds.
+    """
+    kept: list[tuple] = []
+    for request in requests:
+        _, op, _, quantity = request
+        if op == "add":
+            kept.append(request)
+        elif quantity <= 0:
+            kept = [request]
+        else:
+            deletion = [r for r in kept[:1] if r[1] == "set" and r[3] <= 0]
+            kept = deletion + [r for r in kept if r[1] == "add"][-1:] + [request]
+    return kept
+
+
+def _quantity(requests: list[tuple]) -> int:
+    """The quantity after one product's deciding requests; 0 without a line."""
+    quantity = 0
+    for _, op, _, change in requests:
+        if op == "add":
+            quantity += change
+        elif quantity:
+            quantity = max(change, 0)
+    return quantity
+
+
 def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    last_seq, cart = -(1 << 62), {}
-    if state.exists:
-        last_seq, products, quantities = state.get
-        cart = dict(zip(products, quantities))
-    rows = pd.concat([b[["seq", "op", "product_id", "quantity"]] for b in batches]).drop_duplicates("seq")
-    rows = rows[rows["seq"] > last_seq].sort_values("seq")
+    version, last_reset, *held = state.get if state.exists else (0, -(1 << 62), [], [], [], [])
+    rows = pd.concat([b[REQUEST] for b in batches])
     resets = rows.loc[rows["op"] == "clear", "seq"]
-    if len(resets):  # what came before the last one has no effect
-        cart = {}
-        rows = rows[rows["seq"] >= resets.iloc[-1]]
-    for seq, op, product, quantity in zip(*(rows[c].tolist() for c in rows)):
-        last_seq = seq
-        if op == "add":
-            cart[product] = cart.get(product, 0) + quantity
-        elif op == "set" and product in cart:
-            if quantity > 0:
-                cart[product] = quantity
-            else:
-                del cart[product]
-    state.update((last_seq, list(cart), list(cart.values())))
-    out = [(*key, last_seq, None, None)] + [(*key, last_seq, p, q) for p, q in cart.items()]
+    last_reset = max(last_reset, int(resets.max())) if len(resets) else last_reset
+    requests = {r[0]: r for r in [*zip(*held), *zip(*(rows[c].tolist() for c in REQUEST))]}
+    lines: dict[int, list[tuple]] = {}
+    for seq in sorted(seq for seq in requests if seq > last_reset):
+        lines.setdefault(requests[seq][2], []).append(requests[seq])
+    lines = {product: _deciding(own) for product, own in lines.items()}
+    version += 1
+    state.update((version, last_reset, *([r[i] for own in lines.values() for r in own] for i in range(4))))
+    cart = {product: quantity for product, own in lines.items() if (quantity := _quantity(own))}
+    out = [(*key, version, None, None)] + [(*key, version, p, q) for p, q in cart.items()]
     yield pd.DataFrame(out, columns=SNAPSHOT.fieldNames())
 
 

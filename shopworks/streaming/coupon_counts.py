@@ -1,79 +1,52 @@
 """Per-coupon use counts, kept current while coupon requests arrive on the cart request stream.
 
-Requests are matched to coupons by a stream-static join on the lower-cased code, which also drops expired
-ones. The state is an accepted count and the last seq counted, so redelivered requests count once. A
-coupon with a usage limit has one state, since its requests compete for the remaining uses. Requests of an
-unlimited coupon don't, so they are dealt into ``PARTS`` states by their seq, and a popular code keeps many
-tasks busy.
+Requests are matched to coupons by a stream-static join on the lower-cased code, which also drops expired ones. The
+state is one bitmap for each coupon and range of seqs, with a bit for every request seen. A request that is delivered
+again, or whose file arrives late, so sets the same bit as it would have in order, and a popular code keeps many tasks
+busy. A usage limit only caps the number of requests, since the first ones win, so it is applied to the sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shopworks.functions.shipping import by_value
 from shopworks.sources.schemas import SCHEMAS
 from shopworks.streaming.common import current_rows, file_stream, run_available
 
-by_value(__name__)
-
-#: States that share the requests of one unlimited coupon.
-PARTS = 64
-
 COUNT = T.StructType([
     T.StructField("coupon_id", T.LongType()),
-    T.StructField("part", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("accepted", T.LongType()),
+    T.StructField("part", T.LongType()),
+    T.StructField("requests", T.LongType()),
 ])
-STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("accepted", T.LongType())])
-
-
-def _count(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    last_seq, accepted = state.get if state.exists else (-(1 << 62), 0)
-    rows = pd.concat([b[["seq", "uses_left"]] for b in batches]).drop_duplicates("seq")
-    rows = rows[rows["seq"] > last_seq]
-    if len(rows):
-        last_seq = int(rows["seq"].max())
-        left = rows["uses_left"].iloc[0]  # the same in all rows of a coupon; null without a limit
-        accepted = accepted + len(rows) if pd.isna(left) else min(accepted + len(rows), max(int(left), 0))
-    state.update((last_seq, accepted))
-    yield pd.DataFrame([(*key, last_seq, accepted)], columns=COUNT.fieldNames())
 
 
 def coupon_stream(requests: DataFrame, coupons: DataFrame) -> DataFrame:
-    # A limit without a use count leaves nothing to use.
-    left = F.when(F.col("usage_limit").isNotNull(), F.coalesce(F.col("usage_limit") - F.col("times_used"), F.lit(0)))
-    book = coupons.select(F.col("id").alias("coupon_id"), F.lower("code").alias("_code"), "expires_at",
-                          left.cast("bigint").alias("uses_left"))
+    """How many different timely requests each coupon has had so far in each range of seqs."""
+    book = coupons.select(F.col("id").alias("coupon_id"), F.lower("code").alias("_code"), "expires_at")
     asked = requests.where((F.col("op") == "coupon") & F.col("code").isNotNull() & (F.col("code") != ""))
-    part = F.when(F.col("uses_left").isNull(), F.pmod(F.xxhash64("seq"), F.lit(PARTS))).otherwise(0)
     timely = F.col("expires_at").isNull() | (F.col("expires_at") > F.col("ts"))
-    matched = asked.join(book, F.lower(F.col("code")) == F.col("_code")).where(timely).select(
-        "coupon_id", part.cast("int").alias("part"), "seq", "uses_left"
-    )
-    return matched.groupBy("coupon_id", "part").applyInPandasWithState(
-        _count, COUNT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    matched = asked.join(book, F.lower(F.col("code")) == F.col("_code")).where(timely)
+    seen = matched.groupBy("coupon_id", F.bitmap_bucket_number("seq").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seen"))
+    return seen.select("coupon_id", "part", F.bitmap_count("seen").alias("requests"))
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:
-    """The last count of every state; counts never fall, and neither do the seqs they carry."""
-    return counts.groupBy("coupon_id", "part").agg(F.max("version").alias("version"), F.max("accepted").alias("accepted"))
+    """The last count of every range; counts never fall."""
+    return counts.groupBy("coupon_id", "part").agg(F.max("requests").alias("requests"))
 
 
 def coupon_totals(counts: DataFrame, coupons: DataFrame) -> DataFrame:
-    accepted = counts.groupBy("coupon_id").agg(F.sum("accepted").alias("accepted"))
-    return coupons.select(F.col("id").alias("coupon_id"), "code", "times_used").join(accepted, "coupon_id", "left").select(
-        "coupon_id", "code", F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-        (F.col("times_used") + F.coalesce("accepted", F.lit(0))).cast("int").alias("times_used"),
-    )
+    """Accepted requests per coupon: all timely ones, up to the uses that were left."""
+    asked = counts.groupBy("coupon_id").agg(F.sum("requests").alias("requests"))
+    # A limit without a use count leaves nothing to use.
+    left = F.greatest(F.coalesce(F.col("usage_limit") - F.col("times_used"), F.lit(0)), F.lit(0))
+    count = F.coalesce("requests", F.lit(0))
+    accepted = F.when(F.col("usage_limit").isNull(), count).otherwise(F.least(count, left)).cast("bigint")
+    found = coupons.withColumnRenamed("id", "coupon_id").join(asked, "coupon_id", "left").withColumn("accepted", accepted)
+    return found.select("coupon_id", "code", "accepted", (F.col("times_used") + F.col("accepted")).cast("int").alias("times_used"))
 
 
 def run_coupon_counts(spark: SparkSession, source_dir: str, coupons: DataFrame, output_dir: str,

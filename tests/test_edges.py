@@ -114,12 +114,16 @@ def test_address_parsing(spark):
         (8, 1, Decimal("1"), None, '{"fullName":"A"}{"fullName":"B"}', None, TS),
         (9, 1, Decimal("1"), None, "{'fullName':'A'}", None, TS),
         (10, 1, Decimal("1"), None, '\n"{\\"fullName\\":\\"Cy\\"}"', None, TS),
+        (11, 1, Decimal("1"), None, r'{"zipCode": 1.10, "city": "x, 12 \" 3.0", "phone": -2E+3, "state": {"a": [1.10, "5.0"]}}', None, TS),
+        (12, 1, Decimal("1"), None, r'"{\"zipCode\":7.0,\"address\":\"1.10 \\\\\"}"', None, TS),
     ], SCHEMAS["shop_orders"])
     got = {r.order_id: r for r in O.parse_shipping_addresses(orders).collect()}
     assert got[1].valid and got[1].fullName == "Ann" and got[1].city == "Hà Nội" and got[1].zipCode == "12345"
     assert got[1].address == ""
     assert got[2].valid and got[2].fullName == "Bo" and got[2].phone == ""
     assert got[10].valid and got[10].fullName == "Cy"
+    assert (got[11].zipCode, got[11].city, got[11].phone, got[11].state) == ("1.10", 'x, 12 " 3.0', "-2E+3", '{"a":[1.10,"5.0"]}')
+    assert (got[12].zipCode, got[12].address) == ("7.0", "1.10 \\")
     for k, raw in ((3, '{"fullName":"Cut'), (4, "12 Main St"), (5, ""), (6, "[1,2]"), (7, '{"fullName":"A"} xx'),
                    (8, '{"fullName":"A"}{"fullName":"B"}'), (9, "{'fullName':'A'}")):
         assert not got[k].valid and got[k].address == raw and got[k].fullName == ""

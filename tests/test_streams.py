@@ -1,6 +1,7 @@
 """Streams equal their batch twins across micro-batches and across a stop and restart."""
 
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from shopworks.operators import carts as K
 from shopworks.operators import reports as R
 from shopworks.sources.tables import StoreTables
-from shopworks.streaming.cart_state import run_cart_state
+from shopworks.streaming.cart_state import _deciding, _quantity, run_cart_state
 from shopworks.streaming.coupon_counts import run_coupon_counts
 from shopworks.streaming.daily_sales import run_daily_sales
 
@@ -61,6 +62,37 @@ def test_coupon_stream_restart(spark, sf001):
     assert accepted == {coupon: uses.get(coupon, 0) for coupon in accepted}
 
 
+def test_streams_take_files_in_any_order(spark, sf001):
+    """One file a batch, last requests first, and one file delivered twice."""
+    t = StoreTables(spark, sf001)
+    work = tempfile.mkdtemp(prefix="late-files-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    files = split(os.path.join(sf001, "cart_log.parquet"), work, 5)
+    order = [files[4], files[1], files[3], files[0], files[1], files[2]]
+    for place, f in enumerate(order):
+        name = os.path.join(source, f"{place}.parquet")
+        pq.write_table(pq.read_table(f), name)
+        os.utime(name, (1_700_000_000 + place, 1_700_000_000 + place))
+    got = run_cart_state(spark, source, t.products, work + "/carts", work + "/cart-state", max_files_per_trigger=1)
+    assert sorted(got.collect()) == sorted(K.apply_cart_commands(t.cart_log, t.products).collect())
+    got = run_coupon_counts(spark, source, t.coupons, work + "/counts", work + "/count-state", max_files_per_trigger=1)
+    uses = sequential.replay(sf001)["coupon_uses"]
+    assert {r.coupon_id: r.accepted for r in got.collect()} == {r.id: uses.get(r.id, 0) for r in t.coupons.collect()}
+
+
+def test_late_requests_take_their_place():
+    """Made-up requests of one product, in every order and cut anywhere, leave the line that their seqs decide."""
+    draw = random.Random(7)
+    for _ in range(3000):
+        requests = [(seq, draw.choice(["add", "set"]), 1, draw.choice([0, 2, 5])) for seq in range(draw.randrange(1, 7))]
+        requests = [r if r[1] == "set" else (*r[:3], r[3] + 1) for r in requests]
+        held: list[tuple] = []
+        for request in draw.choices(requests, k=4) + draw.sample(requests, len(requests)):
+            held = _deciding(sorted({*held, request}))
+        assert _quantity(held) == _quantity(requests)
+
+
 def test_daily_stream_restart(spark, sf001):
     t = StoreTables(spark, sf001)
     work = tempfile.mkdtemp(prefix="daily-stream-")
