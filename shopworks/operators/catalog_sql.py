@@ -5,6 +5,15 @@ SELECT id, name FROM products
 WHERE lower(name) LIKE '%cotton%' ESCAPE '\' OR coalesce(lower(description) LIKE '%cotton%' ESCAPE '\', false)
 """
 
+SEARCH_MANY_TERMS_SQL = r"""
+WITH terms AS (
+  SELECT lower(name) AS term FROM products UNION SELECT unnest(string_split(lower(name), ' ')) FROM products)
+SELECT t.term, p.id AS product_id FROM terms t
+JOIN products p ON lower(p.name) LIKE '%' || replace(t.term, '\', '\\') || '%' ESCAPE '\'
+                OR coalesce(lower(p.description) LIKE '%' || replace(t.term, '\', '\\') || '%' ESCAPE '\', false)
+WHERE t.term <> ''
+"""
+
 FILTER_PRODUCTS_SQL = """
 SELECT id, name, price, discount_price, category_id, gender FROM products
 WHERE category_id = 5 AND lower(gender) = 'women'

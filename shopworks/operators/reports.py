@@ -126,20 +126,25 @@ def dashboard_monthly_sales(shop_orders: DataFrame, n: int = 6, latest: bool = F
 def sales_by_category(
     categories: DataFrame, products: DataFrame, order_lines: DataFrame, shop_orders: DataFrame
 ) -> DataFrame:
-    """Distinct orders, units and line revenue per existing category, cancelled and null-status orders excluded."""
+    """Distinct orders, units and line revenue per existing category, cancelled and null-status orders excluded.
+
+    Lines are first summed per order and category. Where lines meet their orders by a shuffle they already lie together
+    by order, so that these sums need no other, and an order then counts once for each category.
+    """
     live_orders = shop_orders.where(F.col("status").isNotNull() & (F.col("status") != "cancelled")).select(
         F.col("id").alias("order_id")
     )
     product_category = products.where(F.col("category_id").isNotNull()).select(
         F.col("id").alias("product_id"), "category_id"
     ).join(small_side(categories.select(F.col("id").alias("category_id"), "name")), "category_id")
-    lines = order_lines.select("order_id", "product_id", "quantity", "price").join(
-        live_orders, "order_id", "left_semi"
+    lines = order_lines.select("order_id", "product_id", "quantity", "price").join(small_side(product_category), "product_id")
+    per_order = lines.join(live_orders, "order_id", "left_semi").groupBy("order_id", "category_id", "name").agg(
+        F.sum("quantity").alias("_quantity"), money_sum(line_total()).alias("_revenue")
     )
-    per_category = lines.join(small_side(product_category), "product_id").groupBy("category_id", "name").agg(
-        F.countDistinct("order_id").alias("total_orders"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        money_sum(line_total()).alias("total_revenue"),
+    per_category = per_order.groupBy("category_id", "name").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
+        money_sum(F.col("_revenue")).alias("total_revenue"),
     )
     return per_category.orderBy(F.desc("total_revenue"), "category_id")
 
@@ -231,12 +236,18 @@ def top_products_by_lines(products: DataFrame, order_lines: DataFrame, k: int =
 def top_selling_products(
     products: DataFrame, order_lines: DataFrame, shop_orders: DataFrame, k: int = 5, done: Sequence[str] = DONE
 ) -> DataFrame:
-    """Units sold and distinct orders per product over fulfilled orders, top ``k`` by units."""
-    sold = _done_lines(order_lines, shop_orders, done).groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"), F.countDistinct("order_id").alias("order_count")
-    )
+    """Units sold and distinct orders per product over fulfilled orders, top ``k`` by units.
+
+    Orders are counted for the ``k`` best products only.
+    """
+    lines = _done_lines(order_lines, shop_orders, done)
+    sold = lines.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     scored = sold.join(products.select(F.col("id").alias("product_id"), "name", "image_url"), "product_id")
-    return _ranked(scored, [F.desc("total_quantity"), F.asc("product_id")], k).select(
+    best = _ranked(scored, [F.desc("total_quantity"), F.asc("product_id")], k)
+    orders = lines.join(F.broadcast(best.select("product_id")), "product_id").groupBy("product_id").agg(
+        F.countDistinct("order_id").alias("order_count")
+    )
+    return best.join(orders, "product_id").orderBy("position").select(
         "position", "product_id", "name", "image_url", "total_quantity", "order_count"
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.operators import catalog as C
+from shopworks.operators import search as S
 from shopworks.sources.tables import StoreTables
 
 
@@ -12,6 +13,12 @@ def search_products(spark: SparkSession, folder: str) -> DataFrame:
     return C.search_products(StoreTables(spark, folder).products)
 
 
+def search_many_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """All matches of every product name and every part of a name."""
+    products = StoreTables(spark, folder).products
+    return S.search_terms(products, S.name_terms(products))
+
+
 def filter_products(spark: SparkSession, folder: str) -> DataFrame:
     return C.filter_products(StoreTables(spark, folder).products)
 
