@@ -33,6 +33,9 @@ CANDIDATE = rf"""(?:(?<=[:=>\s"'])(?<=[:=>][\s"']{{0,5}})(?:{LOGIN}|{VALUE})|{RU
 CONTEXT = 40
 AROUND = rf"(?={CANDIDATE})(?<=(\A[\s\S]{{0,{CONTEXT - 1}}}|[\s\S]{{{CONTEXT}}})){CANDIDATE}(?=([\s\S]{{0,{CONTEXT}}}))"
 
+#: Characters that Java counts as two when it looks back.
+WIDE = r"[\x{10000}-\x{10FFFF}]"
+
 #: Common parts of words, which random strings seldom hold.
 DICTIONARY = (
     "able|ance|base|class|com|config|content|data|default|demo|ent|error|example|file|false|get|here|html|http|image|index|ing|ion|"
@@ -61,7 +64,11 @@ FEATURES: dict[str, str] = {
 
 
 def candidates(text: Column) -> Column:
-    """All runs that match ``CANDIDATE``, in order: ``value``, ``before`` and ``after``, as an array of structs."""
+    """All runs that match ``CANDIDATE``, in order: ``value``, ``before`` and ``after``, as an array of structs.
+
+    Emoji and other wide characters are read as U+FFFD, one for each, so that all places stay as they are.
+    """
+    text = F.regexp_replace(text, WIDE, "\ufffd")
     between = F.split(text, CANDIDATE, -1)
     found, before, after = (F.regexp_extract_all(text, F.lit(AROUND), F.lit(i)) for i in range(3))
     # Zipped first, since a function's body would search the text again for each element.

@@ -53,7 +53,8 @@ def pack(
 ) -> DataFrame:
     """Pack every row's token ids, each followed by ``end_id``, into sequences of at most ``capacity`` ids.
 
-    ``tokenizer`` is the path of a vocabulary file that all workers can read (see ``tokens.encoder``).
+    ``tokenizer`` is the path of a vocabulary file that all workers can read (see ``tokens.encoder``). Strings of special
+    tokens in a text get the ids of these tokens.
 
     A document's ids are first cut into full sequences. What remains is kept whole and collected until it
     would fill ``block`` sequences; that block is dealt into windows of near equal length. A task holds one
@@ -72,7 +73,7 @@ def pack(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, special=True)
         next_id = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         total = 0

@@ -147,7 +147,6 @@ def test_packing_round_trip(docs, tokenizer):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     pieces = packing.pack(docs, tokenizer, 1, 2048).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
