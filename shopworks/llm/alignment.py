@@ -108,7 +108,7 @@ def align(docs: DataFrame, tokenizer: str, vocabulary: str, text: str = "text",
     schema = StructType([*(docs.schema[c] for c in kept), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 1 << 21):
+        for batch in slices(batches, text, 1 << 19):
             found = align_texts(batch.column(text).to_pylist(), tokenizer, vocabulary)
             if digests:
                 found = [*summaries(*found[:4]), found[4]]

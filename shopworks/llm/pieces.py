@@ -32,7 +32,7 @@ class PieceModel:
     characters, they become ``older``, and only those that come up again are kept.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 21):
+    def __init__(self, path: str, remembered: int = 1 << 20):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
