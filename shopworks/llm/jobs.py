@@ -109,9 +109,7 @@ def default_pieces() -> str:
 
 def encode_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document with an end id, decode the ids again, and report digests of both."""
-    path = vocabulary or default_pieces()
-    ids = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    both = pieces.decode(ids, path)
+    both = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary or default_pieces(), decoded="decoded")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

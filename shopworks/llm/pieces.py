@@ -32,7 +32,7 @@ class PieceModel:
     characters, they become ``older``, and only those that come up again are kept.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 20):
+    def __init__(self, path: str, remembered: int = 1 << 21):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -48,6 +48,7 @@ class PieceModel:
         self.surfaces = [b"" if i in self.silent else " ⁇ ".encode() if self.library.is_unknown(i) else names[i].encode() for i in ids]
         for b, i in bytes_of.items():
             self.surfaces[i] = bytes([b])
+        self.spelled = pa.array(self.surfaces, pa.large_binary())
         self.spaced = {i for i in plain if names[i][0] == " "}
         self.parts = next(p for p in map(re.compile, PARTS) if all(len(p.findall(name)) == 1 for name in self.ids))
         self.remembered, self.held = remembered, 0
@@ -132,11 +133,23 @@ class PieceModel:
         self.learn(set().union(*cut).difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) + last for parts in cut]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``: without the space before it; control ids have no text and broken bytes become U+FFFD."""
-        first = next((i for i in ids if i not in self.silent), None)
-        joined = b"".join(map(self.surfaces.__getitem__, ids))
-        return joined[first in self.spaced :].decode("utf-8", "replace_each_byte")
+    def decode(self, lists: pa.Array) -> list[str | None]:
+        """The text of each list of ids, null for null.
+
+        A text lacks the space before its first piece. Control ids have no text, and broken bytes become U+FFFD.
+        """
+        ids, sizes = pc.list_flatten(lists), pc.fill_null(pc.list_value_length(lists), 0)
+        spelled = pc.take(self.spelled, ids)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(spelled).to_numpy())])
+        bounds = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
+        joined = b"" if spelled.buffers()[2] is None else spelled.buffers()[2].to_pybytes()
+        ids, places, bounds, found = ids.to_numpy(), ends[bounds].tolist(), bounds.tolist(), []
+        for valid, start, end, low, high in zip(lists.is_valid().to_pylist(), bounds, bounds[1:], places, places[1:]):
+            while start < end and ids[start] in self.silent:
+                start += 1
+            spaced = start < end and ids[start] in self.spaced
+            found.append(joined[low + spaced : high].decode("utf-8", "replace_each_byte") if valid else None)
+        return found
 
 
 @cache
@@ -145,7 +158,7 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces whose values of ``column`` have about ``size`` bytes, or one row."""
     for batch in batches:
         start = held = 0
@@ -164,20 +177,24 @@ def id_lists(found: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", end: bool = True) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", end: bool = True, decoded: str | None = None) -> DataFrame:
     """Add each text's ids in the vocabulary file ``vocabulary``, with an end id behind them if ``end``.
 
     The column is called ``ids``; an input column of that name is replaced, and all others are kept. A null or empty
-    text has the end id alone. Strings of special pieces are encoded as ordinary text.
+    text has the end id alone. Strings of special pieces are encoded as ordinary text. With ``decoded``, a column of that
+    name has the text that the ids give, as from ``decode``.
     """
-    docs = docs.drop(ids) if ids != text else docs
-    schema = StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+    docs = docs.drop(*(f.name for f in added if f.name != text))
+    schema = StructType([*docs.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(vocabulary)
         for batch in slices(batches, text):
-            found = id_lists(model.encode(batch.column(text).to_pylist(), end))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], schema.names)
+            found = [id_lists(model.encode(batch.column(text).to_pylist(), end))]
+            if decoded:
+                found.append(pa.array(model.decode(found[0]), pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -190,7 +207,7 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(vocabulary)
         for batch in batches:
-            found = [None if x is None else model.decode(x) for x in (x.as_py() for x in batch.column(ids))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], schema.names)
+            found = pa.array(model.decode(batch.column(ids)), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], schema.names)
 
     return docs.mapInArrow(run, schema)

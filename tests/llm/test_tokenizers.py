@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,7 +47,7 @@ def test_ids_and_texts_equal_the_library(vocabulary, library):
     for text in TEXTS:
         expected = library.encode(text or "", add_eos=True)
         assert pieces.id_lists(model.encode([text], end=True)).to_pylist() == [expected]
-        assert model.decode(expected) == library.decode(expected)
+        assert model.decode(pa.array([expected, None])) == [library.decode(expected), None]
 
 
 def test_any_text_and_any_ids(vocabulary, library):
@@ -59,9 +60,8 @@ def test_any_text_and_any_ids(vocabulary, library):
 
     encodes()
     draw = random.Random(4)
-    for _ in range(3000):
-        ids = [draw.choice([draw.randrange(262), draw.randrange(32000), 259, 28705]) for _ in range(draw.randrange(6))]
-        assert model.decode(ids) == library.decode(ids)
+    ids = [[draw.choice([draw.randrange(262), draw.randrange(32000), 259, 28705]) for _ in range(draw.randrange(6))] for _ in range(3000)]
+    assert model.decode(pa.array(ids)) == [library.decode(x) for x in ids]
 
 
 def test_encoded_table(spark, folder, vocabulary, library):
