@@ -158,11 +158,16 @@ def redact(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str =
     place = F.struct("start", "length", "value")
     per_text = secrets.groupBy(F.col(key).alias("in_key"), F.col("text_hash").alias("in_text")).agg(F.collect_set(place).alias("places"))
     per_text = stored(per_text, "secrets")
+    # Texts without a candidate can't hold a secret, and needn't be shuffled to meet the findings.
+    suspect = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
+    rows = docs.where(suspect).select(F.struct("*").alias("row"))
+    old, places = F.col("row")[text], F.col("places")
     # From the last place to the first, so that the places before stay right.
-    last_first = F.reverse(F.array_sort("places"))
-    clean = F.aggregate(last_first, F.col(text), lambda t, p: F.overlay(t, F.lit(mark), (p["start"] + 1).cast("int"), p["length"]))
+    clean = F.aggregate(F.reverse(F.array_sort(places)), old, lambda t, p: F.overlay(t, F.lit(mark), (p["start"] + 1).cast("int"), p["length"]))
     # Longer values first, in case one is part of another.
-    values = F.array_distinct(F.transform(F.filter("places", lambda p: p["length"] >= 16), lambda p: p["value"]))
+    values = F.array_distinct(F.transform(F.filter(places, lambda p: p["length"] >= 16), lambda p: p["value"]))
     clean = F.aggregate(F.array_sort(values, lambda a, b: F.length(b) - F.length(a)), clean, lambda t, v: F.replace(t, v, F.lit(mark)))
-    same = F.col(key).eqNullSafe(F.col("in_key")) & (F.xxhash64(text) == F.col("in_text"))
-    return docs.join(per_text, same, "left").withColumn(text, F.when(F.col("places").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
+    same = F.col("row")[key].eqNullSafe(F.col("in_key")) & (F.xxhash64(old) == F.col("in_text"))
+    new = F.when(places.isNull(), old).otherwise(clean)
+    redacted = rows.join(per_text, same, "left").select(*[new.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    return docs.where(~suspect).union(redacted)

@@ -53,16 +53,20 @@ class TextModel:
         return (total / n * min(n, TEXT_EVIDENCE)).tolist()
 
 
-def train_text_model(docs: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = 4000, seed: int = 3) -> TextModel:
+def train_text_model(
+    docs: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = 4000, max_languages: int = 256, seed: int = 3,
+) -> TextModel:
     """Trigram frequencies of the languages in ``label``, from a random sample of about ``sample_rows`` rows of each.
 
     The sample bounds the work. A language with fewer rows is used whole, so that the model knows every language
-    of the table, whatever the table's size. Rows without text or label are left out. Raises ``ValueError`` if no
-    row is left. Each language's number of rows and its counts, which have a fixed size, are all that reaches the
-    driver.
+    of the table, whatever the table's size. Only of more than ``max_languages`` labels, as in a column full of
+    errors, are the rarest left out, which bounds the model. Rows without text or label are left out too; if no row
+    remains, the model knows no language. Each language's number of rows and its counts, which have a fixed size, are
+    all that reaches the driver.
     """
     known = docs.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    shares = {r["label"]: min(1.0, sample_rows / r["count"]) for r in known.groupBy("label").count().toLocalIterator()}
+    common = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_languages)
+    shares = {r["label"]: min(1.0, sample_rows / r["count"]) for r in common.collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -73,12 +77,13 @@ def train_text_model(docs: DataFrame, text: str = "text", label: str = "lang", s
                     own += np.bincount(grams, minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array([x.tobytes() for x in counts.values()], pa.binary())], ["label", "counts"])
 
-    sample = known.sampleBy("label", shares, seed).coalesce(4) if min(shares.values(), default=1) < 1 else known
+    if not shares:
+        return TextModel([], np.zeros((BUCKETS, 0), np.float32))
+    # All tasks draw the sample; only its rows, whose number is bounded, are then counted in a few.
+    sample = stored(known.sampleBy("label", shares, seed), "language-sample").coalesce(4)
     totals: dict[str, np.ndarray] = {}
     for lang, counts in sample.mapInArrow(count, "label string, counts binary").toLocalIterator():
         totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
-    if not totals:
-        raise ValueError(f"no row has both {text} and {label}")
     languages = sorted(totals)
     smooth = np.stack([totals[x] for x in languages], axis=1) + 0.1
     # An unseen trigram counts little less than chance, so that a key or name can't outweigh the words around it.
@@ -127,11 +132,14 @@ def identify(
 
     Adds ``language`` and its ``confidence``; input columns of these names are replaced. Evidence that is null
     is a value like any other. A text without a known language, also a null or empty one, gets 'und' and null.
-    The counts are small tables of one row for each distinct value, and texts are read twice, not stored.
+    The counts are small tables of one row for each distinct value, and texts are read twice, not stored. A model
+    without languages leaves every row 'und'.
     """
     n = len(model.languages)
     names = [declared, suffix, site, host]
     records = records.drop("language", "confidence", "scores")
+    if not n:
+        return records.withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(None).cast("double")})
     scored = with_scores(records, model, text)
     guess = F.array_position("scores", F.array_max("scores")) - 1
     seen = stored(scored.where("scores IS NOT NULL").groupBy(*names, guess.alias("guess")).agg(F.count("*").alias("n")), "language-counts")

@@ -126,23 +126,46 @@ def connected(pairs: DataFrame) -> DataFrame:
             return roots
 
 
+def _grouped(classes: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of every class of equal fingerprints, and the smallest ``first`` of each root's classes."""
+    roots = connected(close_pairs(classes, max_bits)).withColumnRenamed("node", "fingerprint")
+    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return rooted, rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, max_bits: int, key: str = "doc_id") -> DataFrame:
     """Group the rows whose ``fingerprint`` is linked, directly or through others, within ``max_bits`` bits.
 
     Equal fingerprints form a class, and links are sought between classes only, so copies aren't paired with
     one another. Adds ``component_id``, the smallest ``key`` of the group, which is null only if all its keys
     are, and ``is_first``, true for exactly one row of each group: one with that key. Input columns of these
-    names are replaced. Repeated rows and repeated keys are kept; an empty table gives an empty result.
+    names are replaced. Repeated rows and repeated keys are kept; an empty table gives an empty result. All
+    columns of ``docs`` are stored and shuffled, so it had best hold no texts.
     """
-    docs = stored(docs.drop("component_id", "is_first").withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
-    first = F.min(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row")))
-    classes = stored(docs.groupBy("fingerprint").agg(first.alias("first")), "fingerprint-classes")
-    roots = connected(close_pairs(classes, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    columns = [c for c in docs.columns if c not in ("component_id", "is_first")]
+    rows = docs.select("fingerprint", F.col(key).alias("key"), F.struct(*columns).alias("kept"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(rows, "fingerprints")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row"))
+    rooted, groups = _grouped(stored(rows.groupBy("fingerprint").agg(first.alias("first")), "fingerprint-classes"), max_bits)
     named = rooted.select("fingerprint", "root").join(groups, "root").drop("root")
-    return docs.join(named, "fingerprint").select(
-        *[c for c in docs.columns if c != "_row"],
-        F.col("first.key").alias("component_id"),
-        (F.col("_row") == F.col("first._row")).alias("is_first"),
+    return rows.join(named, "fingerprint").select(
+        "kept.*", F.col("first.key").alias("component_id"), (F.col("row") == F.col("first.row")).alias("is_first")
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest ``key``, a null key only if no other is there.
+
+    Groups are those of ``near_duplicates``; texts without words form one group. They are found from fingerprints
+    and row hashes alone, and each text is shuffled once, to meet the list of rows that stay. Rows with equal key
+    and text count as one row, and merge before the shuffle. Columns stay as they are, whatever their names.
+    """
+    # Two hashes of 64 bits name a row, since one would repeat in billions of rows.
+    names = [F.xxhash64(key, text), F.xxhash64(F.lit(1), text, key)]
+    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.array(*names).alias("row"))
+    prints = fingerprints(slim, shingle_words).drop("text")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row"))
+    _, groups = _grouped(stored(prints.groupBy("fingerprint").agg(first.alias("first")), "fingerprint-classes"), max_bits)
+    stay = groups.select(F.col("first.row")[0].alias("a"), F.col("first.row")[1].alias("b"))
+    rows = docs.select(F.struct("*").alias("kept"), names[0].alias("a"), names[1].alias("b")).dropDuplicates(["a", "b"])
+    return rows.join(stay, ["a", "b"], "left_semi").select("kept.*")

@@ -111,6 +111,18 @@ def test_near_duplicate_groups(docs):
         assert [r["doc_id"] for r in group if r["is_first"]] == [min(ids, default=None)]
 
 
+def test_one_row_of_each_group_stays(docs):
+    groups = simhash.near_duplicates(simhash.fingerprints(docs, 3), 3).where("is_first").collect()
+    kept = simhash.without_near_duplicates(docs, 3, 3)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(r["doc_id"]) for r in groups)
+    # Columns may have any names, and repeated rows count once.
+    named = docs.select("doc_id", "text", *[F.lit(1).alias(c) for c in ("first", "row", "root", "a", "b", "kept", "key")])
+    assert simhash.without_near_duplicates(named.union(named), 3, 3).count() == len(groups)
+    assert simhash.near_duplicates(simhash.fingerprints(named, 3), 3).where("is_first").count() == len(groups)
+    assert simhash.without_near_duplicates(docs.limit(0), 3, 3).count() == 0
+
+
 def plain_measures(text):
     words, lines = words_of(text), [x for x in (text or "").split("\n") if words_of(x)]
     runs = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
@@ -191,6 +203,8 @@ def test_lengths_of_token_files(spark):
         rows = document_lengths(spark, folder, 999, block_tokens=block).orderBy("start").collect()
         assert [r["n_tokens"] for r in rows] == list(map(len, ids))
         assert all(r["complete"] for r in rows)
+        # As if the file were too large to be read whole: each block is then read at its place.
+        assert document_lengths(spark, folder, 999, block_tokens=block, whole_bytes=100).orderBy("start").collect() == rows
     open_end = document_lengths(spark, folder, 1000, block_tokens=64).collect()
     assert [(r["start"], r["n_tokens"], r["complete"]) for r in open_end] == [(0, len(joined) // 2 + 1, False)]
 
