@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopworks.functions.addresses import address_struct, with_parsed_address
 from shopworks.functions.dates import us_date
 from shopworks.functions.images import NO_IMAGE
+from shopworks.functions.joins import small_side
 from shopworks.functions.pricing import line_total
 from shopworks.operators.reports import profile_name
 from shopworks.sources.schemas import ADDRESS_FIELDS
@@ -70,7 +71,7 @@ def order_details(
     lines = order_lines.select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "price")
     if owner_id is not None:
         lines = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    named = lines.join(products.select(F.col("id").alias("product_id"), "name"), "product_id", "left")
+    named = lines.join(small_side(products.select(F.col("id").alias("product_id"), "name")), "product_id", "left")
     items = named.groupBy("order_id").agg(
         F.array_sort(
             F.collect_list(F.struct("line_id", "product_id", "name", "quantity", "price",
