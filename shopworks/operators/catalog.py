@@ -9,7 +9,7 @@ from shopworks.functions.images import category_image, read_url, write_url
 from shopworks.functions.joins import small_side
 from shopworks.functions.pricing import discount_pct, dong_text, final_price, has_discount, money_text
 from shopworks.functions.text import contains_pattern, name_key
-from shopworks.operators.sequence import ordered_position
+from shopworks.operators.sequence import narrowed, ordered_position
 
 CATALOG_PAGE_SIZE = 12
 GENDER_PAGE_SIZE = 100
@@ -134,32 +134,36 @@ def resolve_cart_products(cart_log: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def _sort_order(sort: str | None) -> list[Column]:
-    if sort == "price_asc":
-        keys = [F.asc("price")]
-    elif sort == "price_desc":
-        keys = [F.desc("price")]
-    elif sort == "name_desc":
-        keys = [F.desc(name_key(F.col("name")))]
-    elif sort == "newest":
-        keys = [F.desc("created_at")]
-    else:
-        keys = [F.asc(name_key(F.col("name")))]
-    return keys + [F.asc("id")]
+def _sort_key(sort: str) -> tuple[Column, bool]:
+    """What the catalog is sorted by, and whether it descends; ids break ties."""
+    if sort in ("price_asc", "price_desc"):
+        return F.col("price"), sort == "price_desc"
+    if sort == "newest":
+        return F.col("created_at"), True
+    return name_key(F.col("name")), sort == "name_desc"
+
+
+#: Rows that the sort for one page may skip. Deeper pages are first narrowed to their part of the catalog.
+MAX_SKIPPED = 10_000
 
 
 def catalog_page(
     products: DataFrame, category_id=None, gender=None, search=None, sort: str = "price_asc", page: int = 2,
     size: int | None = None,
 ) -> DataFrame:
-    """One page of the filtered, sorted catalog; the sort runs as a bounded top-(offset + size)."""
+    """One page of the filtered, sorted catalog.
+
+    The sort keeps the page and at most ``MAX_SKIPPED`` rows before it, however deep the page lies.
+    """
     size = page_size(gender, size)
     start = max(page - 1, 0) * size
-    order = _sort_order(sort)
+    key, descending = _sort_key(sort)
+    order = [key.desc() if descending else key.asc(), F.asc("id")]
     matching = products.where(catalog_predicate(category_id, gender, search)).select(
         "id", "name", "price", "created_at", final_price().alias("final_price")
     )
-    rows = matching.orderBy(*order).offset(start).limit(size) if start else matching.orderBy(*order).limit(size)
+    part, skipped = narrowed(matching, key, descending, start, size, MAX_SKIPPED)
+    rows = part.orderBy(*order).offset(skipped).limit(size) if skipped else part.orderBy(*order).limit(size)
     return rows.select(
         (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint").alias("position"),
         "id", "name", "price", "final_price",

@@ -85,3 +85,50 @@ def ordered_position(df: DataFrame, order: Sequence[Column], out: str = "positio
         .withColumn(out, F.col("_offset") + F.row_number().over(within))
         .drop("_range", "_offset")
     )
+
+
+def narrowed(rows: DataFrame, key: Column, descending: bool, start: int, size: int, max_skipped: int, parts: int = 64) -> tuple[DataFrame, int]:
+    """The stretch of ``rows``, ordered by ``key`` and then ``id``, that holds the ``size`` places after the first ``start``.
+
+    Also returns how many of its rows are still to be skipped: at most ``max_skipped``, unless more rows than that tie in
+    both columns. A sample cuts the order into ``parts`` ranges, whose rows are counted; those without the wanted places
+    go, and what remains is cut again. Nothing is sorted or shuffled but the sample, and only the ranges' bounds and
+    counts reach the driver. Nulls stand first, or last if ``descending``.
+    """
+    keyed = [key.alias("key"), F.col("id").alias("then")]
+    kinds = [f.dataType for f in rows.select(*keyed).schema.fields]
+    order = [F.desc("key") if descending else F.asc("key"), F.asc("then")]
+
+    def reached(bound) -> Column:
+        """Whether a row stands at or after ``bound``."""
+        value, then = (F.lit(None if x is None else str(x)).cast(kind) for x, kind in zip(bound, kinds))
+        later = key < value if descending else key > value
+        null_later = (key.isNull() & value.isNotNull()) if descending else (key.isNotNull() & value.isNull())
+        tied = key.eqNullSafe(value) & (then.isNull() | F.coalesce(F.col("id") >= then, F.lit(False)))
+        return F.coalesce(later, F.lit(False)) | null_later | tied
+
+    total = rows.count() if start > max_skipped else 0
+    while start > max_skipped:
+        sample = rows.select(*keyed).sample(min(1.0, 20 * parts / max(total, 1)), seed=1).orderBy(*order).collect()
+        bounds = sample[:: max(1, len(sample) // parts)]
+        passed = sum((reached(b).cast("int") for b in bounds), F.lit(0))
+        counts = dict(rows.groupBy(passed.alias("range")).count().collect())
+        ahead, first, last, skipped = 0, None, None, 0
+        for i in range(len(bounds) + 1):
+            ahead += counts.get(i, 0)
+            if first is None and ahead > start:
+                first, skipped = i, ahead - counts[i]
+            if ahead >= start + size:
+                last = i
+                break
+        if first is None:
+            return rows.limit(0), 0  # the places lie behind the last row
+        held = sum(n for i, n in counts.items() if first <= i <= (len(bounds) if last is None else last))
+        if held == total:
+            break  # all rows tie
+        if first:
+            rows = rows.where(reached(bounds[first - 1]))
+        if last is not None and last < len(bounds):
+            rows = rows.where(~reached(bounds[last]))
+        start, total = start - skipped, held
+    return rows, start
