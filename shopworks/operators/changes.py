@@ -7,15 +7,18 @@ aggregation over keys, and the new snapshot is written to a new location by the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopworks.functions.dates import ts_literal
 from shopworks.functions.images import read_url
 from shopworks.functions.joins import small_side
+from shopworks.functions.shipping import by_value
 from shopworks.functions.text import js_trim
 from shopworks.operators.checkout import max_id
 from shopworks.operators.customers import PROFILE_FIELDS, one_profile_per_account
@@ -23,6 +26,8 @@ from shopworks.operators.quality import ORDER_STATUSES, account_errors, normaliz
 from shopworks.operators.sequence import bucketed_rank
 from shopworks.session import shared_dir
 
+by_value(__name__)
+
 
 @dataclass
 class ChangeResult:
@@ -220,14 +225,62 @@ def _profiles_table(old: DataFrame, new: DataFrame, now: Column) -> DataFrame:
     return both.select(*[F.col(c) for c in old.columns])
 
 
+# Most sign-ups that one task settles in order; it remembers the names and e-mails of those it accepts.
+SETTLED_AT_ONCE = 1 << 18
+
+
+def _settle_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names, mails = set(), set()
+    for batch in batches:
+        won = []
+        for name, mail in zip(batch["_uname"], batch["_mail"]):
+            free = name not in names and mail not in mails
+            if free:
+                names.add(name)
+                mails.add(mail)
+            won.append(free)
+        yield batch[won]
+
+
+def first_come(candidates: DataFrame, at_once: int = SETTLED_AT_ONCE) -> DataFrame:
+    """The candidates (``seq``, ``_uname``, ``_mail``) that share no name or e-mail with an earlier one of the result.
+
+    Up to ``at_once`` candidates are settled by one task in ``seq`` order, however they hang together. Of more, those
+    that come first for both their keys win at once, and all that share a key with them go. If that leaves over half,
+    as long chains of shared keys do, the earliest ``at_once`` are settled in order too: nothing later can change
+    them. So n candidates never take more than about n / ``at_once`` steps.
+    """
+    def settled(rows: DataFrame) -> DataFrame:
+        return rows.repartition(1).sortWithinPartitions("seq").mapInPandas(_settle_in_order, rows.schema).checkpoint()
+
+    def without(rows: DataFrame, winners: DataFrame) -> DataFrame:
+        return rows.join(winners.select("_uname"), "_uname", "left_anti").join(
+            winners.select("_mail"), "_mail", "left_anti").select("seq", "_uname", "_mail").checkpoint()
+
+    shared_dir(candidates.sparkSession)
+    candidates = candidates.select("seq", "_uname", "_mail").checkpoint()
+    left, accepted = candidates.count(), []
+    while left > at_once:
+        first_name = candidates.groupBy("_uname").agg(F.min("seq").alias("seq"))
+        first_mail = candidates.groupBy("_mail").agg(F.min("seq").alias("seq"))
+        winners = candidates.join(first_name, ["_uname", "seq"], "left_semi").join(first_mail, ["_mail", "seq"], "left_semi")
+        accepted.append(winners.select("seq", "_uname", "_mail").checkpoint())
+        candidates = without(candidates, accepted[-1])
+        before, left = left, candidates.count()
+        if left > max(at_once, before // 2):
+            accepted.append(settled(candidates.orderBy("seq").limit(at_once)))
+            last = accepted[-1].agg(F.max("seq")).first()[0]
+            candidates = without(candidates.where(F.col("seq") > last), accepted[-1])
+            left = candidates.count()
+    return reduce(DataFrame.unionByName, [*accepted, settled(candidates)])
+
+
 def register_users(spark: SparkSession, accounts: DataFrame, signups: DataFrame,
                    as_of="2025-07-01 00:00:00") -> ChangeResult:
     """Register sign-ups in ``seq`` order: invalid, username_taken, email_taken or accepted.
 
     A sign-up is accepted when no existing account and no earlier accepted sign-up shares its username
-    (ignoring case and outer blanks) or its normalised e-mail. The accepted set is found in rounds: every candidate that
-    is the earliest remaining one for both its keys is accepted, and candidates sharing a key with it
-    drop out. Each round is checkpointed to keep the plan short.
+    (ignoring case and outer blanks) or its normalised e-mail.
     """
     rows = signups.select(
         "seq", "username", "email",
@@ -243,20 +296,7 @@ def register_users(spark: SparkSession, accounts: DataFrame, signups: DataFrame,
     rows = rows.checkpoint()
     candidates = rows.where(~F.col("_invalid") & F.col("_name_exists").isNull() & F.col("_mail_exists").isNull())
     candidates = candidates.select("seq", "_uname", "_mail")
-    rounds = [candidates.limit(0)]
-    while True:
-        first_name = candidates.groupBy("_uname").agg(F.min("seq").alias("seq"))
-        first_mail = candidates.groupBy("_mail").agg(F.min("seq").alias("seq"))
-        winners = candidates.join(first_name, ["_uname", "seq"], "left_semi").join(
-            first_mail, ["_mail", "seq"], "left_semi"
-        ).checkpoint()
-        if winners.isEmpty():
-            break
-        rounds.append(winners)
-        candidates = candidates.join(winners.select("_uname"), "_uname", "left_anti").join(
-            winners.select("_mail"), "_mail", "left_anti"
-        ).checkpoint()
-    accepted = reduce(DataFrame.unionByName, rounds)
+    accepted = first_come(candidates)
     first_accepted_name = accepted.groupBy("_uname").agg(F.min("seq").alias("_name_seq"))
     decided = rows.join(accepted.select("seq", F.lit(True).alias("_accepted")), "seq", "left").join(
         first_accepted_name, "_uname", "left"

@@ -6,11 +6,14 @@ an empty collection means the row passes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.functions.checks import error_list, error_map
 from shopworks.functions.text import JS_WHITESPACE, is_blank, is_empty, js_trim
+from shopworks.session import shared_dir
 from shopworks.sources.schemas import REQUIRED
 
 GENDERS = ("men", "women", "kids", "unisex")
@@ -182,9 +185,59 @@ def _repeated(df: DataFrame, key: Column, nulls: bool) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_c"))), F.lit(0)).cast("bigint").alias("violations"))
 
 
+# Most rows of a table that is broadcast after its rows were counted; each holds one or two numbers.
+BROADCAST_ROWS = 1_000_000
+
+
+def missing_parents(tables: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """The ids that a foreign key names but its parent table lacks, by table and column; keys without any are left out.
+
+    Ids are compared as bitmaps, each of 32,768 neighbouring ids, so no table is shuffled. Only in ranges whose
+    bitmaps differ are single ids looked up. Each result has one column ``id`` without repeats.
+    """
+    links = [(child, column, parent) for child, keys in FOREIGN_KEYS.items() for column, parent in keys.items()]
+    spark = next(iter(tables.values())).sparkSession
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, int]:
+        rows = rows.checkpoint()
+        n = rows.count()
+        return (F.broadcast(rows) if n <= BROADCAST_ROWS else rows), n
+
+    def bitmaps(ids: DataFrame) -> DataFrame:
+        return ids.groupBy("link", "range").agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
+
+    def ids_of(table: str, column: str, link: Column) -> DataFrame:
+        ids = tables[table].select(link.alias("link"), F.col(column).cast("bigint").alias("id")).where(F.col("id").isNotNull())
+        return ids.withColumn("range", F.bitmap_bucket_number("id"))
+
+    named = reduce(DataFrame.union, [ids_of(child, column, F.lit(i)) for i, (child, column, _) in enumerate(links)])
+    parents = sorted({parent for _, _, parent in links})
+    known = reduce(DataFrame.union, [ids_of(parent, "id", F.lit(i)) for i, parent in enumerate(parents)])
+    uses = F.array(*[F.array(*[F.lit(i) for i, x in enumerate(links) if x[2] == parent]) for parent in parents])
+
+    def per_link(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("link", F.explode(uses[F.col("link")]))
+
+    both = bitmaps(named).withColumn("known", F.lit(0).cast("bigint")).unionByName(
+        per_link(bitmaps(known)).withColumn("known", F.bitmap_count("bits")))
+    counts = both.groupBy("link", "range").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("all"), F.max("known").alias("known"))
+    shared_dir(spark)
+    differing, n = stored(counts.where(F.col("all") > F.col("known")).select("link", "range"))
+    if not n:
+        return {}
+    single = named.join(differing, ["link", "range"], "left_semi").distinct()
+    missing = single.join(per_link(known).join(differing, ["link", "range"], "left_semi"), ["link", "id"], "left_anti").checkpoint()
+    found = {r["link"]: r["count"] for r in missing.groupBy("link").count().collect()}
+    return {
+        links[i][:2]: F.broadcast(ids) if n <= BROADCAST_ROWS else ids
+        for i, n in found.items() for ids in [missing.where(F.col("link") == i).select("id")]
+    }
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per table and rule, zero counts included; each row counts once per rule."""
     reports = []
+    missing = missing_parents(tables)
     for name in AUDITED:
         df = tables[name]
         flags: dict[str, Column] = {}
@@ -216,10 +269,10 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             flags["length"] = cond
         if name in FOREIGN_KEYS:
             cond = F.lit(False)
-            for i, (c, parent) in enumerate(FOREIGN_KEYS[name].items()):
-                known = tables[parent].select(F.col("id").alias(c)).distinct().withColumn(f"_fk_{i}", F.lit(True))
-                df = df.join(known, c, "left")
-                cond = cond | (F.col(c).isNotNull() & F.col(f"_fk_{i}").isNull())
+            for c in FOREIGN_KEYS[name]:
+                if (name, c) in missing:
+                    df = df.join(missing[name, c].select(F.col("id").alias(f"_no_{c}")), F.col(c) == F.col(f"_no_{c}"), "left")
+                    cond = cond | F.col(f"_no_{c}").isNotNull()
             flags["foreign_key"] = cond
         for rule, found in keys.items():
             reports.append(found.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "violations"))

@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from shopworks.operators.quality import AUDITED, audit_constraints
+from pyspark.sql import functions as F
+
+from shopworks.operators.quality import AUDITED, audit_constraints, missing_parents
 from shopworks.sources.schemas import SCHEMAS
 
 TS = dt.datetime(2025, 6, 1)
@@ -52,3 +54,17 @@ def test_each_violation_is_counted(spark):
     assert got[("coupons", "enum")] == 1
     assert got[("categories", "primary_key")] == 0
     assert len(got) == 42
+
+
+def test_missing_parents_equal_the_difference_of_ids(spark):
+    # Made-up ids around the edges of bitmaps, 0 and below included.
+    edges = [-40_000, -1, 0, 1, 32_768, 32_769, 65_536, 5_000_000_000]
+    parents, children = edges[::2], edges * 2 + [None]
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in AUDITED}
+    tables["shop_orders"] = spark.createDataFrame([(i,) for i in parents], "id long").withColumn("user_id", F.lit(None).cast("long"))
+    tables["order_lines"] = spark.createDataFrame([(i,) for i in children], "order_id long").withColumn("product_id", F.lit(None).cast("long"))
+    missing = missing_parents(tables)
+    assert list(missing) == [("order_lines", "order_id")]
+    assert sorted(r.id for r in missing["order_lines", "order_id"].collect()) == sorted(set(children) - set(parents) - {None})
+    tables["order_lines"] = tables["order_lines"].where(F.col("order_id").isin(parents))
+    assert missing_parents(tables) == {}
