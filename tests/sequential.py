@@ -24,7 +24,7 @@ def replay(folder: str) -> dict:
     limited: dict[int, dict[int, int]] = {}
     used: dict[int, int] = {}
     applied: dict[int, int] = {}
-    checkouts, verdicts, outcomes, orders = [], [], [], []
+    checkouts, verdicts, outcomes, orders, with_coupon = [], [], [], [], []
     for r in log.itertuples(index=False):
         u, op = int(r.user_id), r.op
         pid, qty = _none(r.product_id), _none(r.quantity)
@@ -90,6 +90,8 @@ def replay(folder: str) -> dict:
                     disc = min(disc, sub)
                 total = (sub + Decimal("10.00") - disc).quantize(Decimal("0.01"), ROUND_HALF_UP)
                 orders.append((int(r.seq), u, total, len(cart), sum(cart.values())))
+                if cid is not None:
+                    with_coupon.append((cid, sub + Decimal("10.00") - total, total))
             if pm not in (None, "") and addr is not None:
                 cart.clear()
                 lim.clear()
@@ -123,4 +125,5 @@ def replay(folder: str) -> dict:
         "applied_coupons": sorted(applied.items()),
         "place_orders": sorted(orders),
         "coupon_uses": used,
+        "coupon_orders": with_coupon,
     }
