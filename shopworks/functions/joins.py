@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopworks.session import shared_dir
+
 # Largest estimated size, in bytes, of a side that is hinted for broadcast.
 BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -22,3 +24,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     except Exception:
         return df
     return F.broadcast(df) if size <= limit else df
+
+
+# Most rows of a side that is broadcast after its rows were counted; each holds a few short values.
+BROADCAST_ROWS = 1_000_000
+
+
+def counted_side(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them; they are hinted for broadcast if there are at most ``BROADCAST_ROWS``."""
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    n = rows.count()
+    return (F.broadcast(rows) if n <= BROADCAST_ROWS else rows), n

@@ -134,6 +134,10 @@ def resolve_cart_products(cart_log: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+#: The sorts that the catalog offers.
+SORTS = ("price_asc", "price_desc", "name_asc", "name_desc", "newest")
+
+
 def _sort_key(sort: str) -> tuple[Column, bool]:
     """What the catalog is sorted by, and whether it descends; ids break ties."""
     if sort in ("price_asc", "price_desc"):
@@ -292,3 +296,29 @@ def inventory_stats(products: DataFrame) -> DataFrame:
         F.count_if(F.col("stock") == 0).alias("out_of_stock"),
         F.countDistinct("category_id").alias("categories"),
     )
+
+
+def build_catalog_pages(products: DataFrame, size: int = 12) -> DataFrame:
+    """Every page of the whole catalog ('all') and of each category, in all five sorts, with ``size`` products a page.
+
+    All listings are ranked in one total order, so that a large one spreads over many tasks. A product's place in its
+    listing is its rank less the places of the listings and sorts before it, which are known from the listings' sizes.
+    """
+    named = products.select("id", "price", "created_at", name_key(F.col("name")).alias("name"), F.col("category_id").cast("string").alias("category"))
+    listed = named.withColumn("listing", F.explode(F.array_compact(F.array(F.lit("all"), "category"))))
+    sizes = listed.groupBy("listing").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("listing").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)) * len(SORTS))
+    # The columns to order by are filled for their own sorts only; a descending sort has nulls last.
+    rows = listed.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(len(SORTS) - 1)))).withColumn("sort", F.array(*map(F.lit, SORTS))[F.col("nth")])
+    sort = F.col("sort")
+    keyed = rows.select(
+        "listing", "nth", "sort", F.col("id").alias("product_id"),
+        F.when(sort == "price_asc", F.col("price")).alias("up"), F.when(sort == "price_desc", F.col("price")).alias("down"),
+        F.when(sort == "name_asc", F.col("name")).alias("a_to_z"), F.when(sort == "name_desc", F.col("name")).alias("z_to_a"),
+        F.when(sort == "newest", F.col("created_at")).alias("new"),
+    )
+    order = [F.asc("listing"), F.asc("nth"), F.asc("up"), F.desc("down"), F.asc("a_to_z"), F.desc("z_to_a"), F.desc("new"), F.asc("product_id")]
+    placed = ordered_position(keyed, order, "rank").join(small_side(starts), "listing")
+    position = (F.col("rank") - F.col("start") - F.col("nth") * F.col("size")).cast("bigint")
+    return placed.select("listing", "sort", position.alias("position"), F.ceil(position / size).cast("bigint").alias("page"), "product_id")

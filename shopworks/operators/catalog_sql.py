@@ -159,3 +159,17 @@ SELECT count(*) AS total_products, count(*) FILTER (WHERE stock > 0) AS in_stock
        count(*) FILTER (WHERE stock = 0) AS out_of_stock, count(DISTINCT category_id) AS categories
 FROM products
 """
+
+BUILD_CATALOG_PAGES_SQL = """
+WITH listed AS (SELECT 'all' AS listing, * FROM products
+                UNION ALL SELECT CAST(category_id AS VARCHAR), * FROM products WHERE category_id IS NOT NULL),
+     placed AS (SELECT listing, id AS product_id,
+                       row_number() OVER (PARTITION BY listing ORDER BY price NULLS FIRST, id) AS price_asc,
+                       row_number() OVER (PARTITION BY listing ORDER BY price DESC NULLS LAST, id) AS price_desc,
+                       row_number() OVER (PARTITION BY listing ORDER BY lower(name) NULLS FIRST, id) AS name_asc,
+                       row_number() OVER (PARTITION BY listing ORDER BY lower(name) DESC NULLS LAST, id) AS name_desc,
+                       row_number() OVER (PARTITION BY listing ORDER BY created_at DESC NULLS LAST, id) AS newest
+                FROM listed)
+SELECT listing, sort, position, (position - 1) // 12 + 1 AS page, product_id
+FROM placed UNPIVOT (position FOR sort IN (price_asc, price_desc, name_asc, name_desc, newest))
+"""

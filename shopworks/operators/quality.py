@@ -6,14 +6,15 @@ an empty collection means the row passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopworks.functions.checks import error_list, error_map
+from shopworks.functions.joins import BROADCAST_ROWS, counted_side
 from shopworks.functions.text import JS_WHITESPACE, is_blank, is_empty, js_trim
-from shopworks.session import shared_dir
 from shopworks.sources.schemas import REQUIRED
 
 GENDERS = ("men", "women", "kids", "unisex")
@@ -185,23 +186,28 @@ def _repeated(df: DataFrame, key: Column, nulls: bool) -> DataFrame:
     return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_c"))), F.lit(0)).cast("bigint").alias("violations"))
 
 
-# Most rows of a table that is broadcast after its rows were counted; each holds one or two numbers.
-BROADCAST_ROWS = 1_000_000
+def row_rules(name: str) -> dict[str, Column]:
+    """The rules that a row of the table ``name`` can break by itself, each true where it is broken."""
+    def either(broken: list[Column]) -> Column:
+        return reduce(lambda a, b: a | F.coalesce(b, F.lit(False)), broken, F.lit(False))
 
+    rules = {"not_null": either([F.col(c).isNull() for c in REQUIRED[name]])}
+    if name in ENUMS:
+        rules["enum"] = either([~F.col(c).isin(*allowed) for c, allowed in ENUMS[name].items()])
+    if name == "reviews":
+        rules["rating"] = either([~F.col("rating").between(1, 5)])
+    if name in LENGTHS:
+        rules["length"] = either([F.char_length(F.col(c)) > limit for c, limit in LENGTHS[name].items()])
+    return rules
 
-def missing_parents(tables: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
-    """The ids that a foreign key names but its parent table lacks, by table and column; keys without any are left out.
 
-    Ids are compared as bitmaps, each of 32,768 neighbouring ids, so no table is shuffled. Only in ranges whose
+def missing_parents(tables: dict[str, DataFrame], children: Iterable[str] = tuple(FOREIGN_KEYS)) -> dict[tuple[str, str], DataFrame]:
+    """The ids that a foreign key of ``children`` names but its parent table lacks, by table and column.
+
+    Keys without any are left out. Ids are compared as bitmaps, each of 32,768 neighbouring ids, so no table is shuffled. Only in ranges whose
     bitmaps differ are single ids looked up. Each result has one column ``id`` without repeats.
     """
-    links = [(child, column, parent) for child, keys in FOREIGN_KEYS.items() for column, parent in keys.items()]
-    spark = next(iter(tables.values())).sparkSession
-
-    def stored(rows: DataFrame) -> tuple[DataFrame, int]:
-        rows = rows.checkpoint()
-        n = rows.count()
-        return (F.broadcast(rows) if n <= BROADCAST_ROWS else rows), n
+    links = [(child, column, parent) for child in children for column, parent in FOREIGN_KEYS[child].items()]
 
     def bitmaps(ids: DataFrame) -> DataFrame:
         return ids.groupBy("link", "range").agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
@@ -221,8 +227,7 @@ def missing_parents(tables: dict[str, DataFrame]) -> dict[tuple[str, str], DataF
     both = bitmaps(named).withColumn("known", F.lit(0).cast("bigint")).unionByName(
         per_link(bitmaps(known)).withColumn("known", F.bitmap_count("bits")))
     counts = both.groupBy("link", "range").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("all"), F.max("known").alias("known"))
-    shared_dir(spark)
-    differing, n = stored(counts.where(F.col("all") > F.col("known")).select("link", "range"))
+    differing, n = counted_side(counts.where(F.col("all") > F.col("known")).select("link", "range"))
     if not n:
         return {}
     single = named.join(differing, ["link", "range"], "left_semi").distinct()
@@ -240,11 +245,8 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     missing = missing_parents(tables)
     for name in AUDITED:
         df = tables[name]
-        flags: dict[str, Column] = {}
+        flags = row_rules(name)
         keys = {"primary_key": _repeated(df, F.col("id"), True)}
-        flags["not_null"] = F.lit(False)
-        for c in REQUIRED[name]:
-            flags["not_null"] = flags["not_null"] | F.col(c).isNull()
         if len(UNIQUE.get(name, [])) == 1:
             (c, fold), = UNIQUE[name]
             keys["unique"] = _repeated(df, F.lower(F.col(c)) if fold else F.col(c), False)
@@ -255,18 +257,6 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                 df = _shared(df, F.lower(F.col(c)) if fold else F.col(c), flag)
                 cond = cond | F.coalesce(F.col(flag), F.lit(False))
             flags["unique"] = cond
-        if name in ENUMS:
-            cond = F.lit(False)
-            for c, allowed in ENUMS[name].items():
-                cond = cond | F.coalesce(~F.col(c).isin(*allowed), F.lit(False))
-            flags["enum"] = cond
-        if name == "reviews":
-            flags["rating"] = F.coalesce(~F.col("rating").between(1, 5), F.lit(False))
-        if name in LENGTHS:
-            cond = F.lit(False)
-            for c, limit in LENGTHS[name].items():
-                cond = cond | F.coalesce(F.char_length(F.col(c)) > limit, F.lit(False))
-            flags["length"] = cond
         if name in FOREIGN_KEYS:
             cond = F.lit(False)
             for c in FOREIGN_KEYS[name]:

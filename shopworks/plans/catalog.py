@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.operators import catalog as C
 from shopworks.operators import search as S
+from shopworks.plans.output import output_root, save
 from shopworks.sources.tables import StoreTables
 
 
@@ -104,3 +105,15 @@ def latest_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_stats(spark: SparkSession, folder: str) -> DataFrame:
     return C.inventory_stats(StoreTables(spark, folder).products)
+
+
+def build_catalog_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All catalog pages, stored in order of listing, sort and position.
+
+    Files and their row groups thus hold a short stretch of pages each, so a filter on ``listing``, ``sort`` and ``page``
+    reads only the row groups around that page.
+    """
+    order = ["listing", "sort", "position"]
+    pages = C.build_catalog_pages(StoreTables(spark, folder).products)
+    root = output_root(spark, "build_catalog_pages", out_dir)
+    return save(spark, pages.repartitionByRange(*order).sortWithinPartitions(*order), root, "pages")
