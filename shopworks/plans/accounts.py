@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopworks.operators import accounts as A
+from shopworks.operators import recommend as M
 from shopworks.plans.output import output_root
 from shopworks.sources.tables import StoreTables
 
@@ -26,3 +27,8 @@ def export_account_data(spark: SparkSession, folder: str, user_ids: Iterable[int
 
 def predict_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     return A.returning_customers(StoreTables(spark, folder).shop_orders)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return M.recommend_products(t.accounts, t.products, t.shop_orders, t.order_lines)
