@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,15 @@ def _distances(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(((vectors - centre) ** 2).sum(axis=1))
 
 
+def _matrix(vectors: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` columns: shorter ones end in zeros, which add nothing to a product."""
+    vectors = list(vectors)
+    rows = np.zeros((len(vectors), width))
+    for row, vector in zip(rows, vectors):
+        row[: len(vector)] = vector[:width]
+    return rows
+
+
 def _pages(tree: int, ids: np.ndarray, vectors: np.ndarray, size: int, fanout: int) -> Iterator[tuple]:
     """The pages of one tree, each after its parent; page 0 is the root. Leaves are in the order of ids."""
     waiting, page = [(-1, np.argsort(ids, kind="stable"), None)], 0
@@ -60,7 +69,7 @@ def build_index(vectors: DataFrame, key: str, vector: str, tree_rows: int = 8192
     )
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        found = _pages(int(rows["tree"].iloc[0]), rows["id"].to_numpy(np.int64), np.stack(rows["v"]).astype(np.float64), page_rows, fanout)
+        found = _pages(int(rows["tree"].iloc[0]), rows["id"].to_numpy(np.int64), _matrix(rows["v"], rows["v"].map(len).max()), page_rows, fanout)
         return pd.DataFrame(found, columns=[x.split()[0] for x in PAGE_SCHEMA.split(", ")])
 
     return stored(dealt.groupBy("tree").applyInPandas(build, PAGE_SCHEMA), "m-trees")
@@ -71,7 +80,7 @@ class _Tree:
 
     def __init__(self, pages: pd.DataFrame) -> None:
         self.children: dict[int, list[int]] = {}
-        pages = pages.sort_values("page", ignore_index=True)
+        pages = pages.sort_values("page", ignore_index=True).astype({"page": int, "parent": int, "leaf": bool})
         for page, parent in zip(pages["page"], pages["parent"]):
             self.children.setdefault(parent, []).append(page)
         self.to_parent, self.radius, self.norm = (pages[c].to_numpy() for c in ("to_parent", "radius", "norm"))
@@ -99,7 +108,8 @@ class _Tree:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def bound(rows: np.ndarray, norm: np.ndarray, least: np.ndarray) -> np.ndarray:
-            return (own[rows, None] + norm - np.maximum(least, 0) ** 2) / 2 + 1e-3  # room for rounding; scores are integers
+            squares = own[rows, None] + norm
+            return (squares - np.maximum(least, 0) ** 2) / 2 + 1e-3 + 1e-9 * squares  # room for rounding; scores are integers
 
         while True:
             opened = bounds.argmax(axis=1)
@@ -141,30 +151,41 @@ class _Tree:
 def top_inner_products(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int, block_rows: int = 4096) -> DataFrame:
     """The ``k`` rows of ``index`` with the highest inner product to each query, except the query's own id.
 
-    Queries are dealt into blocks, and each block is searched in each tree by a task of its own, which holds
-    one tree and one block. Vectors must hold integers, so that scores are exact. Ties go to the smaller id.
+    Each tree is read once, by one task, and the queries stream past it in blocks; a task holds one tree and one
+    block. Vectors must hold integers, so that scores are exact. Vectors of different lengths are compared as if the
+    shorter one ended in zeros. Ties go to the smaller id.
     An id that repeats among the queries is asked once, with the least of its vectors; in the index, each row
     counts.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows for a query if
     there are fewer vectors. Empty tables give an empty result.
     """
-    blocks = max(1, -(-queries.count() // block_rows))
     trees = index.agg(F.coalesce(F.max("tree"), F.lit(0)) + 1).first()[0]
-    asked = (
-        queries.groupBy(F.col(key).alias("id")).agg(F.min(vector).alias("v"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        .withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))))
-    )
-    shared = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-
-    def search(pages: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if not len(pages) or not len(rows):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        keys = rows["id"].to_numpy(np.int64)
-        query, ids, scores = _Tree(pages).search(keys, np.stack(rows["v"]).astype(np.float64), k)
-        return pd.DataFrame({"query_id": keys[query], "vec_id": ids, "score": scores})
-
-    hits = shared.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")).applyInPandas(search, "query_id long, vec_id long, score long")
+    asked = queries.groupBy(F.col(key).alias("id")).agg(F.min(vector).alias("query")).withColumn(
+        "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))))
+    # In each partition, the pages of a tree come before its queries. No id is null, as pandas would round the others then.
+    rows = index.withColumn("id", F.lit(0).cast("long")).unionByName(asked, allowMissingColumns=True)
+    ordered = rows.repartitionById(trees, F.col("tree").cast("int")).sortWithinPartitions("tree", F.asc_nulls_last("page"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, pages, tree = None, [], None
+        for batch in batches:
+            for current, part in batch.groupby("tree"):
+                if current != number:
+                    number, pages, tree = current, [], None
+                asking = part["page"].isna()
+                if not asking.all():
+                    pages.append(part[~asking])
+                part = part[asking]
+                if not len(part) or not pages:
+                    continue
+                tree = tree or _Tree(pd.concat(pages))
+                for start in range(0, len(part), block_rows):
+                    block = part.iloc[start : start + block_rows]
+                    keys = block["id"].to_numpy(np.int64)
+                    query, ids, scores = tree.search(keys, _matrix(block["query"], tree.centres.shape[1]), k)
+                    yield pd.DataFrame({"query_id": keys[query], "vec_id": ids, "score": scores})
+
+    hits = ordered.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
