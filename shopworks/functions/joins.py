@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     (sort-merge join, re-planned at run time by adaptive execution)."""
     try:
         size = estimated_bytes(df)
-    except Exception:
+    except PySparkAttributeError:  # a Spark Connect session tells no size
         return df
     return F.broadcast(df) if size <= limit else df
 
