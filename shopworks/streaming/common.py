@@ -16,11 +16,13 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``source_dir`` with a declared schema; new files are new input.
 
+    ``file_glob`` picks what is read there: single files, or tables that are folders of files.
     A backlog is read in micro-batches of bounded size, until nothing is left.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # In braces a plain name is a pattern too. Otherwise Spark takes the path for the root of a partitioned table, which a file can't be.
+        source_dir = f"{source_dir.rstrip('/')}/{{{file_glob}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:

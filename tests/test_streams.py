@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 
 from shopworks.operators import carts as K
 from shopworks.operators import reports as R
+from shopworks.plans import streams
+from shopworks.sources.schemas import SCHEMAS
 from shopworks.sources.tables import StoreTables
 from shopworks.streaming.cart_state import _deciding, _quantity, run_cart_state
 from shopworks.streaming.coupon_counts import run_coupon_counts
@@ -108,3 +110,16 @@ def test_daily_stream_restart(spark, sf001):
     got = run_daily_sales(spark, source, out, ckpt, max_files_per_trigger=1)
     want = R.daily_sales(t.shop_orders, None, None)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def store(spark, folder, name: str, rows: list[dict]) -> None:
+    """Write made-up rows as the table ``name``, a folder with a file for each row."""
+    spark.createDataFrame(rows, SCHEMAS[name]).repartition(len(rows)).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/{name}.parquet")
+    assert len(list(folder.glob(f"{name}.parquet/*.parquet"))) == len(rows)
+
+
+def test_cart_stream_reads_a_table_of_many_files(spark, tmp_path):
+    asked = [(1, 7, "add", 5, 2), (2, 7, "add", 5, 1), (3, 8, "add", 5, 4), (4, 8, "remove", 5, None)]
+    store(spark, tmp_path, "cart_log", [dict(zip(("seq", "user_id", "op", "product_id", "quantity"), row)) for row in asked])
+    store(spark, tmp_path, "products", [{"id": 5}])
+    assert [tuple(r) for r in streams.stream_cart_state(spark, str(tmp_path)).collect()] == [(7, 5, 3)]
