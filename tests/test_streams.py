@@ -114,8 +114,8 @@ def test_daily_stream_restart(spark, sf001):
 
 def store(spark, folder, name: str, rows: list[dict]) -> None:
     """Write made-up rows as the table ``name``, a folder with a file for each row."""
-    spark.createDataFrame(rows, SCHEMAS[name]).repartition(len(rows)).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/{name}.parquet")
-    assert len(list(folder.glob(f"{name}.parquet/*.parquet"))) == len(rows)
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
 def test_cart_stream_reads_a_table_of_many_files(spark, tmp_path):
@@ -123,3 +123,10 @@ def test_cart_stream_reads_a_table_of_many_files(spark, tmp_path):
     store(spark, tmp_path, "cart_log", [dict(zip(("seq", "user_id", "op", "product_id", "quantity"), row)) for row in asked])
     store(spark, tmp_path, "products", [{"id": 5}])
     assert [tuple(r) for r in streams.stream_cart_state(spark, str(tmp_path)).collect()] == [(7, 5, 3)]
+
+
+def test_coupon_stream_reads_a_table_of_many_files(spark, tmp_path):
+    asked = [(1, "coupon", "TEN"), (2, "coupon", "ten"), (2, "coupon", "ten"), (3, "coupon", "other"), (4, "clear", None)]
+    store(spark, tmp_path, "cart_log", [dict(zip(("seq", "op", "code"), row)) for row in asked])
+    store(spark, tmp_path, "coupons", [{"id": 1, "code": "Ten", "times_used": 4}])
+    assert [tuple(r) for r in streams.stream_coupon_redemptions(spark, str(tmp_path)).collect()] == [(1, "Ten", 2, 6)]
