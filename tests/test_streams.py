@@ -3,6 +3,8 @@
 import os
 import random
 import tempfile
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -130,3 +132,10 @@ def test_coupon_stream_reads_a_table_of_many_files(spark, tmp_path):
     store(spark, tmp_path, "cart_log", [dict(zip(("seq", "op", "code"), row)) for row in asked])
     store(spark, tmp_path, "coupons", [{"id": 1, "code": "Ten", "times_used": 4}])
     assert [tuple(r) for r in streams.stream_coupon_redemptions(spark, str(tmp_path)).collect()] == [(1, "Ten", 2, 6)]
+
+
+def test_daily_stream_reads_a_table_of_many_files(spark, tmp_path):
+    placed = [(datetime(2025, 3, 1, 9), Decimal("2.50")), (datetime(2025, 3, 1, 23), Decimal("1.25")), (datetime(2025, 3, 4), Decimal("7.00"))]
+    store(spark, tmp_path, "shop_orders", [{"created_at": at, "total_amount": total} for at, total in placed])
+    got = sorted(tuple(r) for r in streams.stream_daily_sales(spark, str(tmp_path)).collect())
+    assert got == [(date(2025, 3, 1), 2, Decimal("3.75")), (date(2025, 3, 4), 1, Decimal("7.00"))]
