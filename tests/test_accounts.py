@@ -1,7 +1,9 @@
 """Exported account data against the tables, and return probabilities against what customers did."""
 
 import glob
+import gzip
 import json
+import os
 
 import pandas as pd
 import pytest
@@ -27,8 +29,15 @@ def test_every_row_of_every_account(spark, sf001, tmp_path):
         if text:
             texts = dict(zip(key, rows[text]))
             assert all(json.loads(r)[text] == texts[k] for k, r in zip(mine.row_id, mine.record))
-    written = [json.loads(x)["user_id"] for p in sorted(glob.glob(f"{tmp_path}/accounts.jsonl/*.json")) for x in open(p, encoding="utf-8")]
-    assert written == sorted(written)
+    files = sorted(glob.glob(f"{tmp_path}/accounts.jsonl/*.json.gz"))
+    written = [json.loads(x)["user_id"] for p in files for x in gzip.open(p, "rt", encoding="utf-8")]
+    assert written == sorted(written) and len(written) == len(got)
+
+
+def test_export_takes_less_space_than_its_records(spark, sf001, tmp_path):
+    got = export_account_data(spark, sf001, out_dir=str(tmp_path))
+    written = sum(os.path.getsize(p) for p in glob.glob(f"{tmp_path}/accounts.jsonl/part-*"))
+    assert 0 < written < got.selectExpr("sum(octet_length(record))").first()[0] / 4
 
 
 def test_some_accounts_only(spark, sf001, tmp_path):
