@@ -34,14 +34,14 @@ def token_bytes(tokenizer: str, vocabulary: str) -> tuple[pa.Array, pa.Array]:
     first = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         first[i] = token
-    return pa.array(first, pa.large_binary()), pa.array(piece_model(vocabulary).surfaces, pa.large_binary())
+    return pa.array(first, pa.large_binary()), piece_model(vocabulary, merges=False).spelled
 
 
-def token_ends(lists: pa.ListArray, surfaces: pa.Array) -> tuple[pa.Table, list[bytes]]:
-    """Every token with its place, id and key, and the bytes that each document's tokens spell.
+def token_ends(lists: pa.ListArray, surfaces: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Every token's key and id, and the bytes that each document's tokens spell.
 
     The key holds the token's document and its end in that document: the sum of the token lengths so far, less the
-    sum at the document's start.
+    sum at the document's start. Keys rise from token to token.
     """
     parents, ids = pc.list_parent_indices(lists), pc.list_flatten(lists)
     spelled = pc.take(surfaces, ids)
@@ -51,7 +51,7 @@ def token_ends(lists: pa.ListArray, surfaces: pa.Array) -> tuple[pa.Table, list[
     key = (document << 32) + sums[1:] - bounds[document]
     joined = b"" if spelled.buffers()[2] is None else spelled.buffers()[2].to_pybytes()
     texts = [joined[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-    return pa.table({"key": key, "id": ids, "place": np.arange(len(ids))}), texts
+    return key, ids.to_numpy(), texts
 
 
 def sizes_of(places: np.ndarray, documents: np.ndarray, rows: int) -> pa.ListArray:
@@ -64,10 +64,10 @@ def align_texts(texts: list[str | None], tokenizer: str, vocabulary: str) -> lis
     """The columns of ``ALIGNMENT`` for a list of texts."""
     encode, first, second = encoder(tokenizer, "<i4"), *token_bytes(tokenizer, vocabulary)
     own = [encode(" " + text) if text else b"" for text in texts]
-    theirs = piece_model(vocabulary).encode(texts)
+    theirs = piece_model(vocabulary, merges=False).encode(texts)
     while True:
         a_ids, b_ids = id_lists(own), id_lists(theirs)
-        (a, a_texts), (b, b_texts) = token_ends(a_ids, first), token_ends(b_ids, second)
+        (a_keys, a, a_texts), (b_keys, b, b_texts) = token_ends(a_ids, first), token_ends(b_ids, second)
         whole = [(" " + text).encode() if ids else b"" for text, ids in zip(texts, own)]
         odd = [i for i, spelled in enumerate(whole) if not a_texts[i] == b_texts[i] == spelled]
         if not odd:
@@ -76,17 +76,17 @@ def align_texts(texts: list[str | None], tokenizer: str, vocabulary: str) -> lis
             own[i] = theirs[i] = b""
 
     # An end of either side closes one link: the tokens of both sides that hold the byte before it.
-    ends = a.join(b, "key", join_type="full outer", left_suffix="_a", right_suffix="_b", use_threads=False).sort_by("key")
-    shared = ends.filter(pc.and_(pc.is_valid(ends["place_a"]), pc.is_valid(ends["place_b"])))
-    document = shared["key"].to_numpy() >> 32
-    links = pa.table({
-        "document": pc.shift_right(ends["key"], 32), "a": pc.fill_null_backward(ends["id_a"]), "b": pc.fill_null_backward(ends["id_b"]),
-    }).group_by(["document", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("document").combine_chunks()
+    ends = np.sort(np.concatenate([a_keys, b_keys]), kind="stable")
+    ends = ends[np.diff(ends, prepend=-1) > 0]
+    in_a, in_b, document = np.searchsorted(a_keys, ends), np.searchsorted(b_keys, ends), ends >> 32
+    shared = (a_keys[in_a] == ends) & (b_keys[in_b] == ends)
+    links = pa.table({"document": document, "a": a[in_a], "b": b[in_b]}).group_by(
+        ["document", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("document").combine_chunks()
     bounds = np.searchsorted(links["document"].to_numpy(), np.arange(len(texts) + 1)).astype(np.int32)
     counted = pa.StructArray.from_arrays([pc.cast(links[c], pa.int32()).combine_chunks() for c in ("a", "b", "count_all")], ["a", "b", "n"])
     return [
         a_ids, b_ids,
-        *(sizes_of(shared[place].to_numpy(), document, len(texts)) for place in ("place_a", "place_b")),
+        *(sizes_of(places[shared], document[shared], len(texts)) for places in (in_a, in_b)),
         pa.ListArray.from_arrays(bounds, counted),
     ]
 

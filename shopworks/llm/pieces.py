@@ -29,10 +29,11 @@ class PieceModel:
     """The pieces of a merge-type vocabulary with byte fallback that changes no characters but spaces.
 
     The parts that texts are cut into are merged once and remembered. Once those in ``known`` have ``remembered``
-    characters, they become ``older``, and only those that come up again are kept.
+    characters, they become ``older``, and only those that come up again are kept. Without ``merges``, new parts are left
+    to the library alone, which takes less time.
     """
 
-    def __init__(self, path: str, remembered: int = 1 << 21):
+    def __init__(self, path: str, remembered: int = 1 << 21, merges: bool = True):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -51,7 +52,7 @@ class PieceModel:
         self.spelled = pa.array(self.surfaces, pa.large_binary())
         self.spaced = {i for i in plain if names[i][0] == " "}
         self.parts = next(p for p in map(re.compile, PARTS) if all(len(p.findall(name)) == 1 for name in self.ids))
-        self.remembered, self.held = remembered, 0
+        self.remembered, self.held, self.merges = remembered, 0, merges
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -106,7 +107,7 @@ class PieceModel:
         return filter(None, symbols)
 
     def learn(self, parts: Iterable[str]) -> None:
-        """Merge and remember new parts, and compare them with the library.
+        """Merge and remember new parts, and compare them with the library, or take its ids.
 
         The library puts a space before every text that isn't empty. A part that is no more than a space or starts with
         something else is therefore checked behind a line feed, whose ids are known.
@@ -115,14 +116,16 @@ class PieceModel:
         self.held += sum(map(len, parts))
         self.known.update((part, self.older[part]) for part in parts if part in self.older)
         new = [part for part in parts if part not in self.known]
-        own = [self.merge(part) for part in new]
+        own = [self.merge(part) if self.merges else None for part in new]
         start = self.library.encode("\n")
         alone = [len(part) > 1 and part[0] == " " for part in new]
         checked = [part[1:] if whole else "\n" + part for part, whole in zip(new, alone)]
         for part, ids, whole, theirs in zip(new, own, alone, self.library.encode(checked, num_threads=1)):
-            if theirs != (ids if whole else start + ids):
+            before = [] if whole else start
+            found = theirs[len(before):]
+            if theirs[:len(before)] != before or self.merges and ids != found:
                 raise ValueError(f"the vocabulary doesn't merge {part[:80]!r} by scores alone")
-            self.known[part] = array("i", ids).tobytes()
+            self.known[part] = array("i", found).tobytes()
 
     def encode(self, texts: list[str | None], end: bool = False) -> list[bytes]:
         """Each text's ids as 32-bit integers, with the end id behind them if ``end``."""
@@ -153,9 +156,9 @@ class PieceModel:
 
 
 @cache
-def piece_model(path: str) -> PieceModel:
+def piece_model(path: str, merges: bool = True) -> PieceModel:
     """The vocabulary in the file ``path``, read once in each process."""
-    return PieceModel(path)
+    return PieceModel(path, merges=merges)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:

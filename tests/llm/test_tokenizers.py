@@ -50,6 +50,13 @@ def test_ids_and_texts_equal_the_library(vocabulary, library):
         assert model.decode(pa.array([expected, None])) == [library.decode(expected), None]
 
 
+def test_ids_left_to_the_library(vocabulary, library, monkeypatch):
+    model = pieces.PieceModel(vocabulary, remembered=100, merges=False)
+    monkeypatch.setattr(model, "merge", None)
+    for text in TEXTS:
+        assert pieces.id_lists(model.encode([text])).to_pylist() == [library.encode(text or "")]
+
+
 def test_any_text_and_any_ids(vocabulary, library):
     model = pieces.piece_model(vocabulary)
 
